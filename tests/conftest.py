@@ -17,7 +17,8 @@ def data_root(sf: str) -> str:
 def spark():
     from gridmart.session import build_session
 
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+            "spark.ui.showConsoleProgress": "false"}
     from pyspark import SparkConf
     if not SparkConf().get("spark.checkpoint.dir", None):
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="gridmart-ckpt-")
