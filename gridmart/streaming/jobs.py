@@ -1,9 +1,16 @@
-"""Streaming forms of the outage summary and the firewall counter lines.
-
-Both transforms work on each landed row on its own (a poll, a capture), so a
-micro-batch needs no state from earlier batches: the output over all batches
-equals the batch job over everything received, whatever the boundaries, and
-late rows are processed like any other.
+"""Streaming forms of the incremental loads.
+
+The outage summary and the counter lines work on each landed row on its own
+(a poll, a capture), so a micro-batch needs no state from earlier batches:
+the output over all batches equals the batch job over everything received,
+whatever the boundaries, and late rows are processed like any other.
+
+The weather load and the temperature copy keep their state in the tables
+they grow.  Each batch appends its rows to its own ``batch_id=N`` folder and
+reads the folders before it as the prior state, so a replayed batch rebuilds
+the same folder, and no batch ever rewrites the whole table.  Dictionaries
+are written before the facts that point at them.  There is no watermark: a
+late or backfilled page loads its new times like any other.
 """
 
 from __future__ import annotations
@@ -12,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmart.plans import outages, traffic
+from gridmart.plans import outages, traffic, weather
+from gridmart.operators.dictionary import DICTIONARY_SCHEMA
 from gridmart.session import scratch_path
 from gridmart.sources.tables import SCHEMAS
-from gridmart.streaming.runner import batch_folder, file_stream, read_sink, run_available, run_batches
+from gridmart.streaming.runner import (
+    batch_folder, file_stream, read_batches_before, read_sink, run_available, run_batches)
 
 OUTAGE_SUMMARY_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()), T.StructField("polled_at", T.TimestampType()),
@@ -58,10 +67,60 @@ def stream_counter_lines(source: DataFrame, sink: str, checkpoint: str) -> None:
                   "stream_counter_lines")
 
 
+def stream_weather_load(source: DataFrame, tables: str, checkpoint: str) -> None:
+    """Load each micro-batch of landed pages onto the observation table and
+    dictionaries under ``tables`` (``observations/`` and ``dictionaries/``)."""
+    obs_root, dims_root = f"{tables.rstrip('/')}/observations", f"{tables.rstrip('/')}/dictionaries"
+    rejects_root = f"{tables.rstrip('/')}/rejects"
+
+    def each(pages: DataFrame, batch_id: int) -> None:
+        spark = pages.sparkSession
+        pages = pages.persist()
+        try:
+            prior = read_batches_before(spark, obs_root, weather.OBSERVATION_SCHEMA, batch_id)
+            bounds = weather.good_lines(pages).agg(F.min("measurement_time").alias("lo"),
+                                                   F.max("measurement_time").alias("hi")).first()
+            if bounds["lo"] is not None:
+                # Only prior rows inside the batch's time range can collide;
+                # the range filter reaches the Parquet scan.
+                prior = prior.where(F.col("measurement_time").between(bounds["lo"], bounds["hi"]))
+            dims = read_batches_before(spark, dims_root, DICTIONARY_SCHEMA, batch_id)
+            load = weather.weather_load(prior, dims, pages)
+            # New labels are numbered once (a reliable checkpoint), so the
+            # ids written here are the ids the facts below point at.
+            load.added_labels.write.mode("overwrite").parquet(batch_folder(dims_root, batch_id))
+            load.added.write.mode("overwrite").parquet(batch_folder(obs_root, batch_id))
+            load.rejects.write.mode("overwrite").parquet(batch_folder(rejects_root, batch_id))
+        finally:
+            pages.unpersist()
+
+    run_batches(source, each, checkpoint, "stream_weather_load")
+
+
 # --------------------------------------------------------------------------
 # Jobs: stream the table under ``root`` into fresh folders and read them back
 # --------------------------------------------------------------------------
 
+def stream_temperature_copy(source: DataFrame, station: str, target: str, checkpoint: str) -> None:
+    """Copy one station's temperatures from landed observation files into
+    ``target`` as ``(time, temp_f)``, dropping rows at or below the newest
+    time already copied (a strict high-water mark)."""
+    schema = weather.TEMPERATURE_SCHEMA
+
+    def each(obs: DataFrame, batch_id: int) -> None:
+        spark = obs.sparkSession
+        prior = read_batches_before(spark, target, schema, batch_id)
+        mark = prior.agg(F.max("time").alias("m")).first()["m"]
+        rows = weather.temperature_rows(obs, station)
+        fresh = rows if mark is None else rows.where(F.col("time") > F.lit(mark))
+        # Within one batch a time lands once; the mark keeps later batches
+        # from copying it again.
+        fresh.groupBy("time").agg(F.min("temp_f").alias("temp_f")).write.mode("overwrite").parquet(
+            batch_folder(target, batch_id))
+
+    run_batches(source, each, checkpoint, "stream_temperature_copy")
+
+
 def stream_outage_summary_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-outage-summary")
     src = file_stream(spark, root, SCHEMAS["outage_polls"], "outage_polls.parquet")
@@ -75,3 +134,29 @@ def stream_traffic_counters_job(spark: SparkSession, root: str) -> DataFrame:
     stream_counter_lines(src, f"{base}/lines", f"{base}/checkpoint")
     return read_sink(spark, f"{base}/lines", COUNTER_LINE_SCHEMA)
 
+
+
+def stream_weather_load_tables(spark: SparkSession, root: str) -> tuple[str, DataFrame, DataFrame]:
+    """Stream the pages under ``root`` into fresh tables; returns the tables'
+    folder, the observations and the dictionaries."""
+    base = scratch_path(spark, "stream-weather-load")
+    src = file_stream(spark, root, SCHEMAS["weather_pages"], "weather_pages.parquet")
+    stream_weather_load(src, f"{base}/tables", f"{base}/checkpoint")
+    obs = read_sink(spark, f"{base}/tables/observations", weather.OBSERVATION_SCHEMA)
+    dims = read_sink(spark, f"{base}/tables/dictionaries", DICTIONARY_SCHEMA)
+    return base, obs, dims
+
+
+def stream_weather_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_weather_load_tables(spark, root)[1]
+
+
+def stream_temperature_copy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-load the weather pages, then copy the first station's
+    temperatures continuously from the observation files the load wrote."""
+    base, _, _ = stream_weather_load_tables(spark, root)
+    station = weather.replication_station(spark.read.schema(SCHEMAS["weather_pages"]).parquet(
+        f"{root.rstrip('/')}/weather_pages.parquet"))
+    src = file_stream(spark, f"{base}/tables/observations", weather.OBSERVATION_SCHEMA, "*.parquet")
+    stream_temperature_copy(src, station, f"{base}/temperatures", f"{base}/temperature-checkpoint")
+    return read_sink(spark, f"{base}/temperatures", weather.TEMPERATURE_SCHEMA)

@@ -63,3 +63,19 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame
         return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def read_batches_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that batches ``0 .. batch_id - 1`` appended under ``root``.
+
+    Tables grown by a stream keep each batch's rows in its own
+    ``batch_id=N`` folder; a batch's prior state is the folders before it,
+    so replaying a batch sees exactly what it saw the first time.  The
+    ``batch_id`` filter prunes folders at planning time.
+    """
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    try:
+        df = spark.read.schema(with_batch).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.where(df["batch_id"] < batch_id).select(*schema.fieldNames())
