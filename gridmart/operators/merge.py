@@ -55,23 +55,33 @@ def update_matched(target: DataFrame, updates: DataFrame, on: dict[str, str],
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-           order: Sequence[str | Column]) -> DataFrame:
+           order: Sequence[str | Column] | None = None,
+           unmatched: dict[str, object] | None = None) -> DataFrame:
     """Insert new keys and overwrite the columns the batch carries on known
     keys; the last batch row of each key wins; other target columns survive.
+
+    Without ``order`` the batch must already hold one row per key.
+    ``unmatched`` sets columns (name -> value) on target rows the batch lacks,
+    in the same join, so "flag what the snapshot no longer contains" costs no
+    second pass.
     """
-    last = keep_last(batch, keys, order)
+    last = keep_last(batch, keys, order) if order is not None else batch
     carried = [c for c in last.columns if c not in keys and c in target.columns]
     b = last.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in carried],
                     F.lit(True).alias("_in_batch"))
     joined = target.withColumn("_in_target", F.lit(True)).join(b, list(keys), "full_outer")
+    unmatched = unmatched or {}
     out = []
     for c in target.columns:
         if c in keys:
-            out.append(F.col(c))
+            col = F.col(c)
         elif c in carried:
-            out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
+            col = F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c))
         else:
-            out.append(F.col(c))
+            col = F.col(c)
+        if c in unmatched:
+            col = F.when(F.col("_in_batch").isNull(), F.lit(unmatched[c]).cast(target.schema[c].dataType)).otherwise(col)
+        out.append(col.alias(c))
     return joined.select(*out)
 
 

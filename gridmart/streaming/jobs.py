@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from gridmart.plans import outages, traffic, weather
+from gridmart.plans import outages, services, traffic, weather
 from gridmart.operators.dictionary import DICTIONARY_SCHEMA
 from gridmart.session import scratch_path
 from gridmart.sources.tables import SCHEMAS
@@ -121,6 +122,88 @@ def stream_temperature_copy(source: DataFrame, station: str, target: str, checkp
     run_batches(source, each, checkpoint, "stream_temperature_copy")
 
 
+def _snapshot_folder(root: str, day) -> str:
+    return f"{root.rstrip('/')}/snapshot_date={day.isoformat()}"
+
+
+def _applied_snapshots(spark: SparkSession, tables: str) -> list:
+    log = read_sink(spark, f"{tables}/applied", T.StructType([T.StructField("snapshot_date", T.DateType())]))
+    return sorted(r["snapshot_date"] for r in log.distinct().collect())
+
+
+def apply_complete_snapshots(spark: SparkSession, tables: str) -> list:
+    """Apply, in date order, every staged snapshot newer than the last
+    applied one; returns the days applied.
+
+    Called when a run has drained its input: a night's extract lands before
+    the run that applies it, so every staged snapshot is complete then (the
+    rows carry no other sign of completeness; a later snapshot arriving says
+    nothing about files of an earlier one still on their way).  Each applied
+    day gets its own state folders (dictionary labels it added, then
+    locations, then accounts, then the applied log), so an application
+    retried after a failure rewrites the same folders.  Rows of a day at or
+    before the last applied day are late and are not applied.
+    """
+    staged_schema = T.StructType(SCHEMAS["service_rows"].fields + [T.StructField("batch_id", T.LongType())])
+    try:
+        staged = spark.read.schema(staged_schema).parquet(f"{tables}/staging")
+    except AnalysisException:
+        return []
+    staged = staged.drop("batch_id")
+    # One value per snapshot day: bounded by the time span, not the rows.
+    days = sorted(r["snapshot_date"] for r in staged.select("snapshot_date").distinct().collect())
+    applied = _applied_snapshots(spark, tables)
+    last = applied[-1] if applied else None
+    pending = [d for d in days if last is None or d > last]
+    done = []
+    for day in pending:
+        if last is None:
+            accounts, locations, _ = services.empty_state(spark)
+        else:
+            accounts = spark.read.schema(services.ACCOUNT_SCHEMA).parquet(_snapshot_folder(f"{tables}/accounts", last))
+            locations = spark.read.schema(services.LOCATION_SCHEMA).parquet(
+                _snapshot_folder(f"{tables}/locations", last))
+        dims_schema = T.StructType(DICTIONARY_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
+        try:
+            dims = (spark.read.schema(dims_schema).parquet(f"{tables}/dictionaries")
+                    .where(F.col("snapshot_date") < F.lit(day)).drop("snapshot_date"))
+        except AnalysisException:
+            dims = spark.createDataFrame([], DICTIONARY_SCHEMA)
+        rows = staged.where(F.col("snapshot_date") == F.lit(day))
+        sync = services.service_sync(accounts, locations, dims, rows, latest=day)
+        sync.added_labels.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/dictionaries", day))
+        sync.locations.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/locations", day))
+        sync.accounts.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/accounts", day))
+        spark.createDataFrame([(day,)], "snapshot_date date").write.mode("overwrite").parquet(
+            _snapshot_folder(f"{tables}/applied", day))
+        last = day
+        done.append(day)
+    return done
+
+
+def stream_service_sync(source: DataFrame, tables: str, checkpoint: str) -> None:
+    """Stage landed snapshot rows per micro-batch (a replayed batch rewrites
+    its own staging folder), then, with the input drained, apply each
+    complete snapshot once, in snapshot order."""
+    def each(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(batch_folder(f"{tables}/staging", batch_id))
+
+    run_batches(source, each, checkpoint, "stream_service_sync")
+    apply_complete_snapshots(source.sparkSession, tables)
+
+
+def service_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The accounts, locations and dictionaries after the last applied snapshot."""
+    applied = _applied_snapshots(spark, tables)
+    if not applied:
+        return services.empty_state(spark)
+    last = applied[-1]
+    accounts = spark.read.schema(services.ACCOUNT_SCHEMA).parquet(_snapshot_folder(f"{tables}/accounts", last))
+    locations = spark.read.schema(services.LOCATION_SCHEMA).parquet(_snapshot_folder(f"{tables}/locations", last))
+    dims = read_sink(spark, f"{tables}/dictionaries", DICTIONARY_SCHEMA)
+    return accounts, locations, dims
+
+
 def stream_outage_summary_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-outage-summary")
     src = file_stream(spark, root, SCHEMAS["outage_polls"], "outage_polls.parquet")
@@ -160,3 +243,10 @@ def stream_temperature_copy_job(spark: SparkSession, root: str) -> DataFrame:
     src = file_stream(spark, f"{base}/tables/observations", weather.OBSERVATION_SCHEMA, "*.parquet")
     stream_temperature_copy(src, station, f"{base}/temperatures", f"{base}/temperature-checkpoint")
     return read_sink(spark, f"{base}/temperatures", weather.TEMPERATURE_SCHEMA)
+
+
+def stream_service_sync_job(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "stream-service-sync")
+    src = file_stream(spark, root, SCHEMAS["service_rows"], "service_rows.parquet")
+    stream_service_sync(src, f"{base}/tables", f"{base}/checkpoint")
+    return service_tables(spark, f"{base}/tables")[0]
