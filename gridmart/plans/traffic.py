@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.expressions import snapshot_label
 from gridmart.operators.sequence import counter_delta, neighbour
-from gridmart.sources.tables import read_table
+from gridmart.sources.tables import read_table, spread
 
 # Header lines start with this text; rule lines hold the accepting target.
 CHAIN_HEADER = "Chain FORWARD"
@@ -150,7 +150,9 @@ def pair_traffic_rates(captures: DataFrame) -> DataFrame:
 
 
 def counter_captures_job_input(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "counter_captures")
+    """The capture rows, spread over the cluster: parsing a capture's text
+    is the heavy step and is done row by row."""
+    return spread(read_table(spark, root, "counter_captures"))
 
 
 def counter_rules_job(spark: SparkSession, root: str) -> DataFrame:

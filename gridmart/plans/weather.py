@@ -29,7 +29,8 @@ from gridmart.operators.dictionary import (
     DICTIONARY_SCHEMA, encode, extend_dictionaries, labels_first_seen)
 from gridmart.operators.merge import high_water_append
 from gridmart.operators.rows import keep_first
-from gridmart.sources.tables import read_table
+from gridmart.session import cut_lineage
+from gridmart.sources.tables import read_table, spread
 
 # The feed's fourteen fields in order, under our column names.
 FEED_FIELDS = ["time_local", "temperature_f", "dew_point_f", "humidity", "sea_level_pressure_in",
@@ -82,7 +83,7 @@ def page_lines(pages: DataFrame) -> DataFrame:
     Columns: the page key, ``line_no`` (from 0, blank lines counted) and
     ``line`` (the stripped text before the cut).
     """
-    exploded = pages.select(*PAGE_KEY, F.posexplode(F.split(F.col("body"), "\n")).alias("line_no", "raw"))
+    exploded = spread(pages).select(*PAGE_KEY, F.posexplode(F.split(F.col("body"), "\n")).alias("line_no", "raw"))
     stripped = exploded.select(*PAGE_KEY, F.col("line_no").cast("int").alias("line_no"),
                                strip_text(F.col("raw")).alias("line"))
     return stripped.where(F.col("line").contains(":") & F.col("line").contains(","))
@@ -158,6 +159,7 @@ class WeatherLoad:
     added_labels: DataFrame
     rejects: DataFrame
     line_actions: DataFrame
+    loaded_lines: DataFrame
 
 
 def empty_observations(spark: SparkSession) -> DataFrame:
@@ -178,7 +180,10 @@ def weather_load(prior: DataFrame, dictionaries: DataFrame, pages: DataFrame) ->
     """
     good = good_lines(pages)
     first = keep_first(good, OBSERVATION_KEY, PROCESSING_ORDER)
-    fresh = first.join(prior.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
+    # The lines that load are materialised once (a reliable checkpoint): the
+    # dictionaries, the facts and the audit all read them, and the pages are
+    # not parsed again for each.
+    fresh = cut_lineage(first.join(prior.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti"))
     labels = labels_first_seen(fresh, {name: f"_l_{name}" for name, _, _ in DICTIONARIES},
                                PROCESSING_ORDER, skip_empty=False)
     new_dims, added_labels = extend_dictionaries(dictionaries, labels)
@@ -193,18 +198,26 @@ def weather_load(prior: DataFrame, dictionaries: DataFrame, pages: DataFrame) ->
                        F.col("station").alias("obs_station"), "measurement_time",
                        F.when(F.col("_add"), F.lit("Adding")).otherwise(F.lit("Exists")).alias("action")))
     return WeatherLoad(observations=observations, dictionaries=new_dims, added=added,
-                       added_labels=added_labels, rejects=weather_rejects(pages), line_actions=actions)
+                       added_labels=added_labels, rejects=weather_rejects(pages), line_actions=actions,
+                       loaded_lines=loaded.drop("_add").withColumnRenamed("page_station", "station"))
 
 
 def weather_load_audit(pages: DataFrame, load: WeatherLoad) -> DataFrame:
-    """Per page row: lines added, lines whose time already existed, lines rejected."""
-    acts = (load.line_actions.groupBy(*PAGE_KEY)
-            .agg(F.sum(F.when(F.col("action") == "Adding", 1).otherwise(0)).cast("long").alias("adding"),
-                 F.sum(F.when(F.col("action") == "Exists", 1).otherwise(0)).cast("long").alias("exists")))
-    rej = load.rejects.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("rejected"))
-    return (pages.select(*PAGE_KEY).join(acts, PAGE_KEY, "left").join(rej, PAGE_KEY, "left")
-            .select(*PAGE_KEY, *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                 for c in ("adding", "exists", "rejected")]))
+    """Per page row: lines added, lines whose time already existed, lines rejected.
+
+    Good and rejected lines are counted per page in one pass over the parsed
+    lines; added lines per page come from the load's materialised lines, so
+    no line-level join is needed ("exists" is good minus added).
+    """
+    counts = (parsed_lines(pages).groupBy(*PAGE_KEY)
+              .agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("_good"),
+                   F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("rejected")))
+    adding = load.loaded_lines.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("adding"))
+    zero = F.lit(0).cast("long")
+    return (pages.select(*PAGE_KEY).join(counts, PAGE_KEY, "left").join(adding, PAGE_KEY, "left")
+            .select(*PAGE_KEY, F.coalesce("adding", zero).cast("long").alias("adding"),
+                    (F.coalesce("_good", zero) - F.coalesce("adding", zero)).cast("long").alias("exists"),
+                    F.coalesce("rejected", zero).cast("long").alias("rejected")))
 
 
 def station_day_pages(pages: DataFrame, station: str, day: dt.date | None = None) -> DataFrame:

@@ -66,3 +66,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before row-by-row work that is heavy per row.
+
+    A table stored as a few large row groups is read by a few tasks; parsing
+    its texts there would leave most cores idle.  A round-robin repartition
+    is added only in that case, so a large input that is already split over
+    many tasks keeps its shuffle-free plan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
