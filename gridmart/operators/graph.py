@@ -14,63 +14,22 @@ from pyspark.sql import functions as F
 from gridmart.session import cut_lineage
 
 
-# Groups with at most this many distinct links are summarised inside one
-# task; larger groups take the iterative Spark path, which has no size limit.
-CHAIN_GROUP_MAX_LINKS = 50_000
-
-CHAIN_SCHEMA = "group string, links long, starts long, ends long, forks long, longest long"
-
-
-def chain_summary(edges: DataFrame, max_group_links: int = CHAIN_GROUP_MAX_LINKS) -> DataFrame:
+def chain_summary(edges: DataFrame) -> DataFrame:
     """Per ``group`` of directed ``src -> dst`` links (repeats count once):
     ``links``, ``starts`` (sources that are no target), ``ends`` (targets that
     are no source), ``forks`` (sources of two or more links) and ``longest``,
     the number of links on the longest directed path, NULL if the group's
     links contain a cycle.
 
-    Link counts per group come from a map-side combined aggregate.  Groups of
-    at most ``max_group_links`` links are summarised in one pandas call each
-    (a bounded group); larger groups are summarised by Spark joins and
-    aggregates, so no group size is ever too large.
+    Counts are map-side combined aggregates; the longest path is relaxed
+    round by round over all groups at once (see :func:`longest_paths`), so no
+    group, however large, is gathered into one task.
     """
-    # Nested so that it is shipped to the Python workers by value.
-    def chain_stats(pdf):
-        """Summary of one group's links (a small, bounded group)."""
-        import pandas as pd
-
-        links = pdf[["src", "dst"]].drop_duplicates()
-        srcs, dsts = set(links["src"]), set(links["dst"])
-        out_deg = links.groupby("src").size()
-        indeg = links.groupby("dst").size().to_dict()
-        nexts = links.groupby("src")["dst"].apply(list).to_dict()
-        depth = {n: 0 for n in srcs | dsts}
-        ready = [n for n in depth if indeg.get(n, 0) == 0]
-        seen = 0
-        while ready:
-            n = ready.pop()
-            seen += 1
-            for m in nexts.get(n, ()):
-                depth[m] = max(depth[m], depth[n] + 1)
-                indeg[m] -= 1
-                if indeg[m] == 0:
-                    ready.append(m)
-        longest = max(depth.values()) if seen == len(depth) else None
-        return pd.DataFrame([{
-            "group": pdf["group"].iloc[0], "links": len(links), "starts": len(srcs - dsts),
-            "ends": len(dsts - srcs), "forks": int((out_deg >= 2).sum()), "longest": longest,
-        }]).astype({"longest": "Int64"})
-
-    e = edges.select(F.col("group").cast("string").alias("group"), "src", "dst").distinct()
-    sizes = e.groupBy("group").agg(F.count(F.lit(1)).alias("_links"))
-    sized = e.join(sizes, "group")
-    small = (sized.where(F.col("_links") <= max_group_links).drop("_links")
-             .groupBy("group").applyInPandas(chain_stats, CHAIN_SCHEMA))
-    large = sized.where(F.col("_links") > max_group_links).drop("_links")
-    return small.unionByName(chain_summary_spark(large))
+    return chain_summary_spark(edges)
 
 
 def chain_summary_spark(edges: DataFrame) -> DataFrame:
-    """:func:`chain_summary` for groups of any size, with joins and aggregates only."""
+    """:func:`chain_summary` with joins and aggregates only."""
     e = cut_lineage(edges.select("group", "src", "dst").distinct())
     srcs = e.select("group", F.col("src").alias("node")).distinct()
     dsts = e.select("group", F.col("dst").alias("node")).distinct()
