@@ -53,41 +53,48 @@ def chain_summary_spark(edges: DataFrame) -> DataFrame:
 def longest_paths(e: DataFrame) -> DataFrame:
     """``(group, longest)``: longest path length per group, NULL with a cycle.
 
-    Depths are relaxed from every node: a node's depth is the longest path
-    ending at it.  Only nodes whose depth grew propagate in the next round.
-    A simple path in a group of n nodes has at most n-1 links, so a depth of
-    n or more proves a cycle; such nodes stop propagating and flag the group.
-    The number of rounds is the longest chain plus one.
+    Nodes are peeled in topological order, all groups at once: round 0 takes
+    the nodes no link points to, and each later round takes the nodes whose
+    last incoming link came from the round before.  A node's round is the
+    length of the longest path ending at it.  Nodes that are never peeled
+    lie on or behind a cycle, so their group gets NULL.  The number of rounds
+    is the longest path plus one, whatever the size of a group, and each
+    round touches only the links leaving the nodes just peeled.
     """
+    spark = e.sparkSession
     if e.isEmpty():
-        return e.sparkSession.createDataFrame([], "group string, longest long")
-    nodes = (e.select("group", F.col("src").alias("node"))
-             .unionByName(e.select("group", F.col("dst").alias("node"))).distinct())
-    sizes = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
-    best = cut_lineage(nodes.withColumn("depth", F.lit(0).cast("long")))
-    frontier = best
-    cyclic = None
+        return spark.createDataFrame([], "group string, longest long")
+    links = cut_lineage(e.select("group", "src", "dst").distinct())
+    nodes = (links.select("group", F.col("src").alias("node"))
+             .unionByName(links.select("group", F.col("dst").alias("node"))).distinct())
+    indeg = links.groupBy("group", F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    # Nodes still waiting for some incoming links, with how many are left.
+    waiting = cut_lineage(indeg)
+    frontier = cut_lineage(nodes.join(indeg, ["group", "node"], "left_anti")
+                           .withColumn("depth", F.lit(0).cast("long")))
+    peeled = [frontier]
+    depth = 0
     while True:
-        links = e.select(F.col("group").alias("_g"), F.col("src").alias("_s"), F.col("dst").alias("_d"))
-        cand = (frontier.join(links, (F.col("group") == F.col("_g")) & (F.col("node") == F.col("_s")))
-                .select("group", F.col("_d").alias("node"), (F.col("depth") + 1).alias("depth"))
-                .groupBy("group", "node").agg(F.max("depth").alias("depth")))
-        grown = (cand.join(best.withColumnRenamed("depth", "_old"), ["group", "node"])
-                 .where(F.col("depth") > F.col("_old")).drop("_old")
-                 .join(sizes, "group"))
-        grown = cut_lineage(grown)
-        loops = grown.where(F.col("depth") >= F.col("_n")).select("group").distinct()
-        cyclic = loops if cyclic is None else cyclic.unionByName(loops).distinct()
-        frontier = grown.where(F.col("depth") < F.col("_n")).drop("_n")
+        depth += 1
+        out_links = links.select(F.col("group").alias("_g"), F.col("src").alias("_s"), F.col("dst").alias("_d"))
+        freed = (frontier.join(out_links, (F.col("group") == F.col("_g")) & (F.col("node") == F.col("_s")))
+                 .groupBy(F.col("_g").alias("group"), F.col("_d").alias("node"))
+                 .agg(F.count(F.lit(1)).alias("_k")))
+        updated = (waiting.join(freed, ["group", "node"], "left")
+                   .select("group", "node", (F.col("deg") - F.coalesce("_k", F.lit(0))).alias("deg")))
+        updated = cut_lineage(updated)
+        frontier = cut_lineage(updated.where(F.col("deg") == 0).select(
+            "group", "node", F.lit(depth).cast("long").alias("depth")))
+        waiting = updated.where(F.col("deg") > 0)
         if frontier.isEmpty():
             break
-        best = cut_lineage(
-            best.join(frontier.withColumnRenamed("depth", "_new"), ["group", "node"], "left")
-            .select("group", "node", F.coalesce("_new", "depth").alias("depth")))
-        cyclic = cut_lineage(cyclic)
-    longest = best.groupBy("group").agg(F.max("depth").alias("longest"))
-    flagged = cyclic.withColumn("_cyc", F.lit(True))
-    return (longest.join(flagged, "group", "left")
+        peeled.append(frontier)
+    done = peeled[0]
+    for f in peeled[1:]:
+        done = done.unionByName(f)
+    longest = done.groupBy("group").agg(F.max("depth").alias("longest"))
+    cyclic = waiting.select("group").distinct().withColumn("_cyc", F.lit(True))
+    return (longest.join(cyclic, "group", "full_outer")
             .select("group", F.when(F.col("_cyc"), F.lit(None)).otherwise(F.col("longest"))
                     .cast("long").alias("longest")))
 
