@@ -82,9 +82,11 @@ def longest_paths(e: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("_k")))
         updated = (waiting.join(freed, ["group", "node"], "left")
                    .select("group", "node", (F.col("deg") - F.coalesce("_k", F.lit(0))).alias("deg")))
+        # One reliable checkpoint per round; the frontier and the waiting
+        # nodes are both read from it.
         updated = cut_lineage(updated)
-        frontier = cut_lineage(updated.where(F.col("deg") == 0).select(
-            "group", "node", F.lit(depth).cast("long").alias("depth")))
+        frontier = updated.where(F.col("deg") == 0).select(
+            "group", "node", F.lit(depth).cast("long").alias("depth"))
         waiting = updated.where(F.col("deg") > 0)
         if frontier.isEmpty():
             break
@@ -106,15 +108,22 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     ``group_id`` the smallest item of the group, for every item.  Labels
     spread item -> link -> item as minimums until nothing changes; each
     minimum is a map-side combined aggregate, so a link or item with a third
-    of all pairs is reduced in every task before the shuffle.
+    of all pairs is reduced in every task before the shuffle.  Every round
+    also lets an item take its label's own label (pointer jumping); labels
+    are always items of the same group, so this only shortens the way to the
+    group's smallest item: a long path of links settles in about log rounds
+    instead of one round per link.
     """
     p = cut_lineage(pairs.select("item", "link").distinct())
     label = cut_lineage(p.select("item").distinct().withColumn("label", F.col("item")))
     while True:
         link_min = p.join(label, "item").groupBy("link").agg(F.min("label").alias("_lm"))
         item_min = p.join(link_min, "link").groupBy("item").agg(F.min("_lm").alias("_im"))
-        nxt = cut_lineage(label.join(item_min, "item", "left")
-                          .select("item", "label", F.least("label", F.coalesce("_im", "label")).alias("_new")))
+        spread_ = (label.join(item_min, "item", "left")
+                   .select("item", "label", F.least("label", F.coalesce("_im", "label")).alias("_new")))
+        hop = label.select(F.col("item").alias("_via"), F.col("label").alias("_hop"))
+        nxt = cut_lineage(spread_.join(hop, F.col("_new") == F.col("_via"), "left")
+                          .select("item", "label", F.least("_new", F.coalesce("_hop", "_new")).alias("_new")))
         changed = nxt.where(F.col("_new") < F.col("label")).limit(1).count()
         label = nxt.select("item", F.col("_new").alias("label"))
         if changed == 0:
