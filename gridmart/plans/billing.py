@@ -25,6 +25,7 @@ from gridmart.operators.merge import insert_if_absent, split_rejects, update_mat
 from gridmart.operators.dictionary import dense_sequence
 from gridmart.operators.rows import bounded_broadcast, top_k
 from gridmart.sources.tables import read_table
+from gridmart.sources.versions import read_version, write_version
 
 BILLING_TABLES = ("invoice_master", "billing_summary", "meters_to_bill", "meter_reading",
                   "meter_reading_detail", "rate_item_types", "meter_reading_usage",
@@ -299,6 +300,36 @@ def empty_usage(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], USAGE_SCHEMA)
 
 
+REJECT_SCHEMA = T.StructType([
+    T.StructField("account_number", T.LongType()), T.StructField("billing_date", T.DateType()),
+    T.StructField("reading_date", T.DateType()), T.StructField("reason", T.StringType()),
+])
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("billing_date", T.DateType()), T.StructField("action", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def run_billing_load(spark: SparkSession, root: str, table_root: str, preset: str,
+                     as_of: dt.date) -> tuple[int, BillingLoad]:
+    """One operational run: the latest version of the usage table under
+    ``table_root`` (empty if there is none) is the prior state; the preset
+    runs against the extracts under ``root``; the new table is written as the
+    next version, with the run's rejects and audit beside it under the same
+    version number.  Returns the version and the load as read back.
+    """
+    usage_root = f"{table_root.rstrip('/')}/usage"
+    prior = read_version(spark, usage_root, USAGE_SCHEMA)
+    load = billing_load_preset(preset, prior, read_billing_tables(spark, root), as_of)
+    version = write_version(load.table, usage_root)
+    load.rejects.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/rejects/version={version}")
+    load.audit.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/audit/version={version}")
+    return version, BillingLoad(
+        table=read_version(spark, usage_root, USAGE_SCHEMA, version),
+        rejects=read_version(spark, f"{table_root.rstrip('/')}/rejects", REJECT_SCHEMA, version),
+        audit=read_version(spark, f"{table_root.rstrip('/')}/audit", AUDIT_SCHEMA, version))
+
+
 # --------------------------------------------------------------------------
 # Checks and reports
 # --------------------------------------------------------------------------
