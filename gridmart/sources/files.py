@@ -59,3 +59,15 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str])
     """Insert the rows of ``df`` into a database table (for example the rows
     an insert-if-absent step returned as added)."""
     df.write.jdbc(url, table, mode="append", properties=properties)
+
+
+def landed_page_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`landed_pages` as a stream: each new page file under ``root``
+    arrives once, in modification order, whatever its page day."""
+    reader = spark.readStream.schema("value string, station string, page_date date")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    files = reader.text(root, wholetext=True)
+    return files.select("station", "page_date",
+                        F.col("_metadata.file_modification_time").alias("fetched_at"),
+                        F.col("value").alias("body"))

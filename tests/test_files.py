@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from gridmart.plans import traffic, weather
-from gridmart.sources.files import landed_captures, landed_pages
+from gridmart.sources.files import landed_captures, landed_page_stream, landed_pages
 
 
 def test_landed_pages_round_trip(spark, scratch):
@@ -46,3 +46,41 @@ def test_landed_captures_round_trip(spark, scratch):
     assert (row.host, row.captured_at) == ("gw1", dt.datetime(2016, 3, 4, 9, 5))
     line = traffic.traffic_counter_lines(df).first().line
     assert line == "2016/03/04 9:5,10,2000,10.0.0.1,10.0.0.2,5,300"
+
+
+def test_landed_page_stream_matches_batch(spark, scratch):
+    """Page files of the smallest tables landed as text and streamed in two
+    runs load what one batch load of the same files loads."""
+    from pyspark.sql import functions as F
+
+    from gridmart.sources.tables import read_table
+    from gridmart.streaming import jobs as streams
+    from gridmart.streaming.runner import read_sink
+    from tests.conftest import data_root
+
+    pages = read_table(spark, data_root("sf0.001"), "weather_pages").orderBy("fetched_at").collect()
+    landing = os.path.join(scratch, "landing")
+
+    def land(batch):
+        for i, p in batch:
+            folder = os.path.join(landing, f"station={p.station}", f"page_date={p.page_date.isoformat()}")
+            os.makedirs(folder, exist_ok=True)
+            path = os.path.join(folder, f"fetch{i:05d}.html")
+            with open(path, "w") as fh:
+                fh.write(p.body)
+            stamp = p.fetched_at.timestamp()
+            os.utime(path, (stamp, stamp))
+
+    numbered = list(enumerate(pages))
+    half = len(numbered) // 2
+    tables, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    land(numbered[:half])
+    streams.stream_weather_load(landed_page_stream(spark, landing, files_per_batch=50), tables, ckpt)
+    land(numbered[half:])
+    streams.stream_weather_load(landed_page_stream(spark, landing, files_per_batch=50), tables, ckpt)
+    got = read_sink(spark, os.path.join(tables, "observations"), weather.OBSERVATION_SCHEMA)
+    batch = landed_pages(spark, landing)
+    want = weather.weather_load(weather.empty_observations(spark), weather.empty_dictionaries(spark), batch)
+    assert got.count() == want.observations.count() > 0
+    assert got.exceptAll(want.observations).isEmpty()
+    assert got.where(F.col("station").isNull()).isEmpty()
