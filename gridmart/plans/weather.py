@@ -227,6 +227,21 @@ def station_day_pages(pages: DataFrame, station: str, day: dt.date | None = None
     return pages.where((F.upper("station") == F.upper(F.lit(station))) & (F.col("page_date") == day_col))
 
 
+def weather_station_day(prior: DataFrame, dictionaries: DataFrame, pages: DataFrame, station: str,
+                        day: dt.date | None = None, report=print) -> WeatherLoad:
+    """The daily job: load one station's pages of one day (default
+    yesterday) onto the existing observations and dictionaries, and report
+    each good line as ``Adding`` or ``Exists`` through ``report``.
+
+    A station day holds one or a few pages of hourly lines, so the report
+    brings only those lines to the Spark driver.
+    """
+    load = weather_load(prior, dictionaries, station_day_pages(pages, station, day))
+    for r in load.line_actions.orderBy("fetched_at", "line_no").collect():
+        report(f"{r.action} {r.obs_station} {r.measurement_time.isoformat()}")
+    return load
+
+
 # --------------------------------------------------------------------------
 # Reports
 # --------------------------------------------------------------------------
@@ -367,5 +382,4 @@ def weather_load_station_day_job(spark: SparkSession, root: str) -> DataFrame:
     pages, load = full_load(spark, root)
     station, day = latest_station_day(pages)
     prior = load.observations.where(F.col("measurement_time") < F.lit(day).cast("timestamp"))
-    run = weather_load(prior, load.dictionaries, station_day_pages(pages, station, day))
-    return run.observations
+    return weather_station_day(prior, load.dictionaries, pages, station, day, report=lambda _: None).observations

@@ -122,3 +122,18 @@ def test_stream_restart_matches_batch(spark, scratch):
     assert got.exceptAll(want.observations).isEmpty()
     dims = read_sink(spark, os.path.join(tables, "dictionaries"), DICTIONARY_SCHEMA)
     assert dims.exceptAll(want.dictionaries).isEmpty() and want.dictionaries.exceptAll(dims).isEmpty()
+
+
+def test_station_day_reports_each_line(spark):
+    root = data_root("sf0.001")
+    pages = read_table(spark, root, "weather_pages")
+    station, day = weather.latest_station_day(pages)
+    full = weather.full_load(spark, root)[1]
+    lines = []
+    # Loading the day onto the full table: every line of it already exists.
+    weather.weather_station_day(full.observations, full.dictionaries, pages, station.lower(), day, lines.append)
+    assert lines and all(line.startswith("Exists ") for line in lines)
+    prior = full.observations.where(F.col("measurement_time") < F.lit(day).cast("timestamp"))
+    lines.clear()
+    weather.weather_station_day(prior, full.dictionaries, pages, station, day, lines.append)
+    assert any(line.startswith("Adding ") for line in lines)
