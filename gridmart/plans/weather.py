@@ -234,11 +234,12 @@ def weather_station_day(prior: DataFrame, dictionaries: DataFrame, pages: DataFr
     each good line as ``Adding`` or ``Exists`` through ``report``.
 
     A station day holds one or a few pages of hourly lines, so the report
-    brings only those lines to the Spark driver.
+    brings only those lines to the Spark driver.  ``report=None`` skips it.
     """
     load = weather_load(prior, dictionaries, station_day_pages(pages, station, day))
-    for r in load.line_actions.orderBy("fetched_at", "line_no").collect():
-        report(f"{r.action} {r.obs_station} {r.measurement_time.isoformat()}")
+    if report is not None:
+        for r in load.line_actions.orderBy("fetched_at", "line_no").collect():
+            report(f"{r.action} {r.obs_station} {r.measurement_time.isoformat()}")
     return load
 
 
@@ -382,4 +383,4 @@ def weather_load_station_day_job(spark: SparkSession, root: str) -> DataFrame:
     pages, load = full_load(spark, root)
     station, day = latest_station_day(pages)
     prior = load.observations.where(F.col("measurement_time") < F.lit(day).cast("timestamp"))
-    return weather_station_day(prior, load.dictionaries, pages, station, day, report=lambda _: None).observations
+    return weather_station_day(prior, load.dictionaries, pages, station, day, report=None).observations
