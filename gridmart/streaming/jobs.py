@@ -132,8 +132,8 @@ def _applied_snapshots(spark: SparkSession, tables: str) -> list:
 
 
 def apply_complete_snapshots(spark: SparkSession, tables: str) -> list:
-    """Apply, in date order, every staged snapshot newer than the last
-    applied one; returns the days applied.
+    """Apply every staged snapshot newer than the last applied one, as if
+    one after another in date order; returns the days applied.
 
     Called when a run has drained its input: a night's extract lands before
     the run that applies it, so every staged snapshot is complete then (the
@@ -155,30 +155,33 @@ def apply_complete_snapshots(spark: SparkSession, tables: str) -> list:
     applied = _applied_snapshots(spark, tables)
     last = applied[-1] if applied else None
     pending = [d for d in days if last is None or d > last]
-    done = []
-    for day in pending:
-        if last is None:
-            accounts, locations, _ = services.empty_state(spark)
-        else:
-            accounts = spark.read.schema(services.ACCOUNT_SCHEMA).parquet(_snapshot_folder(f"{tables}/accounts", last))
-            locations = spark.read.schema(services.LOCATION_SCHEMA).parquet(
-                _snapshot_folder(f"{tables}/locations", last))
-        dims_schema = T.StructType(DICTIONARY_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
-        try:
-            dims = (spark.read.schema(dims_schema).parquet(f"{tables}/dictionaries")
-                    .where(F.col("snapshot_date") < F.lit(day)).drop("snapshot_date"))
-        except AnalysisException:
-            dims = spark.createDataFrame([], DICTIONARY_SCHEMA)
-        rows = staged.where(F.col("snapshot_date") == F.lit(day))
-        sync = services.service_sync(accounts, locations, dims, rows, latest=day)
-        sync.added_labels.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/dictionaries", day))
-        sync.locations.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/locations", day))
-        sync.accounts.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/accounts", day))
-        spark.createDataFrame([(day,)], "snapshot_date date").write.mode("overwrite").parquet(
-            _snapshot_folder(f"{tables}/applied", day))
-        last = day
-        done.append(day)
-    return done
+    if not pending:
+        return []
+    # Snapshots applied together in (snapshot_date, row_seq) order leave the
+    # state that applying them one after another would leave: the last row
+    # of each key wins and only the newest snapshot decides who is absent.
+    # So all pending snapshots go in one keyed pass, filed under the newest.
+    first, newest = pending[0], pending[-1]
+    if last is None:
+        accounts, locations, _ = services.empty_state(spark)
+    else:
+        accounts = spark.read.schema(services.ACCOUNT_SCHEMA).parquet(_snapshot_folder(f"{tables}/accounts", last))
+        locations = spark.read.schema(services.LOCATION_SCHEMA).parquet(
+            _snapshot_folder(f"{tables}/locations", last))
+    dims_schema = T.StructType(DICTIONARY_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
+    try:
+        dims = (spark.read.schema(dims_schema).parquet(f"{tables}/dictionaries")
+                .where(F.col("snapshot_date") < F.lit(first)).drop("snapshot_date"))
+    except AnalysisException:
+        dims = spark.createDataFrame([], DICTIONARY_SCHEMA)
+    rows = staged.where(F.col("snapshot_date").isin(pending))
+    sync = services.service_sync(accounts, locations, dims, rows, latest=newest)
+    sync.added_labels.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/dictionaries", newest))
+    sync.locations.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/locations", newest))
+    sync.accounts.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/accounts", newest))
+    spark.createDataFrame([(d,) for d in pending], "snapshot_date date").write.mode("overwrite").parquet(
+        _snapshot_folder(f"{tables}/applied", newest))
+    return pending
 
 
 def stream_service_sync(source: DataFrame, tables: str, checkpoint: str) -> None:
