@@ -1,7 +1,7 @@
 """Pack tokenised documents into training sequences of fixed length.
 
 Documents longer than a sequence fill whole sequences; what is left of them, and
-all shorter documents, are packed uncut.  Their lengths, in steps of eight
+all shorter documents, are packed uncut.  Their lengths, in steps of 16
 tokens, make a histogram.  Column generation finds patterns of lengths that fill
 a sequence: a linear program sets how often each pattern is used, its dual
 prices tell what a length is worth, and a knapsack finds a better pattern until
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridmart.llm.texts import map_blocks, read_table, stored
 
 SEQUENCE_TOKENS = 2048
-STEP = 8
+STEP = 16
 _MEMO_WORDS = 300_000
 
 
@@ -89,7 +89,7 @@ def _best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.nd
     return pattern
 
 
-def cutting_patterns(demand: dict[int, int], capacity: int, rounds: int = 3000) -> list[tuple[dict[int, int], int]]:
+def cutting_patterns(demand: dict[int, int], capacity: int, rounds: int = 1500) -> list[tuple[dict[int, int], int]]:
     """Patterns ``{size: items}`` of total size ``capacity`` at most, each with
     a whole number of uses, that need about the fewest sequences and never more
     items than ``demand``."""
@@ -102,7 +102,7 @@ def cutting_patterns(demand: dict[int, int], capacity: int, rounds: int = 3000)
     for _ in range(rounds):
         prices = inverse.sum(axis=0)
         new = _best_pattern(prices, sizes, capacity)
-        if (prices * new).sum() <= 1.005:  # then the plan is within 0.5 % of the best
+        if (prices * new).sum() <= 1.001:  # then the plan is within 0.1 % of the best
             break
         uses, change = (inverse * need).sum(axis=1), (inverse * new).sum(axis=1)
         ratio = np.full(len(sizes), np.inf)
