@@ -36,8 +36,9 @@ RULES = (
     ("exclamations", "exclamation marks per word", 0.05, 0.5),
     ("few sentences", "words per sentence mark, in hundreds", 0.4, 1.0),
 )
-#: How often a rule abstains and votes good and bad, about good and about bad texts.
-PRIOR = ((0.04, 0.95, 0.01), (0.1, 0.6, 0.3))
+#: How often a rule that doesn't abstain votes good and bad, about good and about
+#: bad texts, and the share of all texts that this is worth as evidence.
+PRIOR = ((0.995, 0.005, 1.0), (0.85, 0.15, 0.05))
 REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _byte = {name: np.isin(np.arange(256), list(chars)) for name, chars in {
@@ -100,20 +101,19 @@ def base_failed(m: dict[str, np.ndarray]) -> np.ndarray:
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability that a text with each vote pattern is good.
 
-    Given the class, rules are held to be independent.  Pseudo-counts worth a
-    twentieth of the texts say that rules are right more often than not
-    (:data:`PRIOR`); they keep the two classes from swapping their meaning.
+    Given the class, rules are held to be independent, and one that abstains
+    says nothing.  The prior says that rules seldom condemn good texts and that
+    a bad text breaks few rules; it keeps the classes from swapping their meaning.
     """
     votes = (patterns[:, None] >> (2 * np.arange(len(RULES)))) & 3
-    weak = counts.sum() / 20
     good = np.where((votes == 2).any(axis=1), 0.1, 0.95)
     for _ in range(rounds):
         logs = []
         for share, prior in zip((good, 1 - good), PRIOR):
             weight = share * counts
-            says = np.stack([(weight[:, None] * (votes == v)).sum(axis=0) + weak * prior[v] for v in range(3)])
-            says = np.log(says / says.sum(axis=0))
-            logs.append(np.log(weight.sum() + weak) + np.take_along_axis(says, votes, axis=0).sum(axis=1))
+            says = np.stack([(weight[:, None] * (votes == v)).sum(axis=0) + prior[2] * counts.sum() * prior[v - 1] for v in (1, 2)])
+            says = np.vstack([np.zeros(len(RULES)), np.log(says / says.sum(axis=0))])
+            logs.append(np.log(weight.sum() + 0.05 * counts.sum()) + np.take_along_axis(says, votes, axis=0).sum(axis=1))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
         if np.abs(new - good).max() < 1e-6:
             break
