@@ -100,8 +100,10 @@ def latest_pairs(capture: Column) -> Column:
         _pair_key(r).alias("pair"), F.negative(r["line_no"]).alias("neg_line"),
         r["source"].alias("source"), r["destination"].alias("destination"),
         r["packets"].alias("packets"), r["bytes"].alias("bytes")))
-    ordered = F.array_sort(keyed)
-    return F.filter(ordered, lambda x, i: (i == 0) | (x["pair"] != F.get(ordered, i - 1)["pair"]))
+    # As an element of an array the sorted lines are a variable, built once;
+    # named in the filter directly, they would be built again for every line.
+    return F.flatten(F.transform(F.array(F.array_sort(keyed)), lambda lines: F.filter(
+        lines, lambda x, i: (i == 0) | (x["pair"] != F.get(lines, i - 1)["pair"]))))
 
 
 def _num(c: Column) -> Column:
@@ -121,7 +123,7 @@ def traffic_counter_lines(captures: DataFrame) -> DataFrame:
 
 def _rates(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, one row per consecutive pair of distinct capture times with
-    reset-aware packet and byte growth per second."""
+    reset-aware packet and byte growth per second (NULL within one second)."""
     per_time = df.groupBy(*keys, "captured_at").agg(F.max("packets").alias("packets"),
                                                      F.max("bytes").alias("bytes"))
     linked = neighbour(per_time, keys, ["captured_at"], F.to_date("captured_at"),
@@ -132,8 +134,8 @@ def _rates(df: DataFrame, keys: list[str]) -> DataFrame:
                     seconds.alias("seconds"),
                     counter_delta(F.col("packets"), F.col("p.packets")).alias("packets"),
                     counter_delta(F.col("bytes"), F.col("p.bytes")).alias("bytes"))
-            .withColumn("packets_per_second", F.col("packets") / F.col("seconds"))
-            .withColumn("bytes_per_second", F.col("bytes") / F.col("seconds")))
+            .withColumn("packets_per_second", F.try_divide("packets", "seconds"))
+            .withColumn("bytes_per_second", F.try_divide("bytes", "seconds")))
 
 
 def traffic_rates(captures: DataFrame) -> DataFrame:

@@ -9,27 +9,37 @@ table is assumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+
+def _version_folders(spark: SparkSession, table_root: str) -> dict[int, bool]:
+    """Number of each ``version=N`` folder and whether its write was completed,
+    from the storage's listing; an empty version has no rows to tell of it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(table_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name[8:].isdigit():
+            found[int(name[8:])] = fs.exists(hadoop.Path(status.getPath(), "_SUCCESS"))
+    return found
 
 
 def latest_version(spark: SparkSession, table_root: str) -> int | None:
-    """The largest version number under ``table_root`` (None if there is none)."""
-    try:
-        versions = spark.read.parquet(table_root).select("version")
-    except AnalysisException:
-        return None
-    row = versions.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    """The largest completed version under ``table_root`` (None if there is none)."""
+    return max((v for v, done in _version_folders(spark, table_root).items() if done), default=None)
 
 
 def write_version(df: DataFrame, table_root: str, version: int | None = None) -> int:
-    """Write ``df`` as a new version of the table and return its number."""
-    spark = df.sparkSession
+    """Write ``df`` as a new version of the table and return its number.
+
+    A folder that a failed write left keeps its number and is never read.
+    """
     if version is None:
-        last = latest_version(spark, table_root)
-        version = 1 if last is None else last + 1
+        version = max(_version_folders(df.sparkSession, table_root), default=0) + 1
     df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/version={version}")
     return version
 

@@ -122,89 +122,88 @@ def stream_temperature_copy(source: DataFrame, station: str, target: str, checkp
     run_batches(source, each, checkpoint, "stream_temperature_copy")
 
 
-def _snapshot_folder(root: str, day) -> str:
-    return f"{root.rstrip('/')}/snapshot_date={day.isoformat()}"
+_APPLIED = T.StructType([T.StructField("run", T.LongType()), T.StructField("first_date", T.DateType()),
+                         T.StructField("last_date", T.DateType()), T.StructField("last_batch", T.LongType())])
 
 
-def _applied_snapshots(spark: SparkSession, tables: str) -> list:
-    log = read_sink(spark, f"{tables}/applied", T.StructType([T.StructField("snapshot_date", T.DateType())]))
-    return sorted(r["snapshot_date"] for r in log.distinct().collect())
+def _applied_runs(spark: SparkSession, tables: str) -> list:
+    """One row per run that was completed, oldest first."""
+    return sorted(read_sink(spark, f"{tables}/applied", _APPLIED).collect(), key=lambda r: r["run"])
 
 
-def apply_complete_snapshots(spark: SparkSession, tables: str) -> list:
-    """Apply every staged snapshot newer than the last applied one, as if
-    one after another in date order; returns the days applied.
+def _state(spark: SparkSession, tables: str, run: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accounts, locations and dictionaries as ``run`` left them."""
+    if run is None:
+        return services.empty_state(spark)
+    return tuple(spark.read.schema(schema).parquet(f"{tables}/{name}/run={run}") for name, schema in (
+        ("accounts", services.ACCOUNT_SCHEMA), ("locations", services.LOCATION_SCHEMA),
+        ("dictionaries", DICTIONARY_SCHEMA)))
+
+
+def apply_staged_snapshots(spark: SparkSession, tables: str) -> list:
+    """Apply the snapshot rows staged since the last run, so that the state is
+    the one that applying all snapshots in date order leaves; returns the days
+    applied.
 
-    Called when a run has drained its input: a night's extract lands before
-    the run that applies it, so every staged snapshot is complete then (the
-    rows carry no other sign of completeness; a later snapshot arriving says
-    nothing about files of an earlier one still on their way).  Each applied
-    day gets its own state folders (dictionary labels it added, then
-    locations, then accounts, then the applied log), so an application
-    retried after a failure rewrites the same folders.  Rows of a day at or
-    before the last applied day are late and are not applied.
+    Rows may belong to a day that is already applied, if its files landed over
+    several runs.  The run then starts from the newest state that holds neither
+    that day nor a later one, and applies every day since again.
+
+    A run writes its whole state to folders of its own and then its line in the
+    ``applied`` log.  Only runs in the log are read, so one that stopped before
+    leaves nothing behind that counts.
     """
     staged_schema = T.StructType(SCHEMAS["service_rows"].fields + [T.StructField("batch_id", T.LongType())])
     try:
         staged = spark.read.schema(staged_schema).parquet(f"{tables}/staging")
     except AnalysisException:
         return []
-    staged = staged.drop("batch_id")
-    # One value per snapshot day: bounded by the time span, not the rows.
-    days = sorted(r["snapshot_date"] for r in staged.select("snapshot_date").distinct().collect())
-    applied = _applied_snapshots(spark, tables)
-    last = applied[-1] if applied else None
-    pending = [d for d in days if last is None or d > last]
-    if not pending:
+    runs = _applied_runs(spark, tables)
+    seen = runs[-1]["last_batch"] if runs else -1
+    new = staged.where(F.col("batch_id") > seen).agg(F.min("snapshot_date").alias("first"),
+                                                    F.max("batch_id").alias("batch")).first()
+    if new["first"] is None:
         return []
+    # A state is outdated once a later run went back to one of its days.
+    first, base = new["first"], None
+    for r in reversed(runs):
+        if r["last_date"] < first:
+            base = r
+            break
+        first = min(first, r["first_date"])
+    rows = staged.drop("batch_id")
+    if base is not None:
+        rows = rows.where(F.col("snapshot_date") > F.lit(base["last_date"]))
+    # One value per snapshot day: bounded by the time span, not the rows.
+    days = sorted(r["snapshot_date"] for r in rows.select("snapshot_date").distinct().collect())
+    accounts, locations, dims = _state(spark, tables, base and base["run"])
     # Snapshots applied together in (snapshot_date, row_seq) order leave the
     # state that applying them one after another would leave: the last row
     # of each key wins and only the newest snapshot decides who is absent.
-    # So all pending snapshots go in one keyed pass, filed under the newest.
-    first, newest = pending[0], pending[-1]
-    if last is None:
-        accounts, locations, _ = services.empty_state(spark)
-    else:
-        accounts = spark.read.schema(services.ACCOUNT_SCHEMA).parquet(_snapshot_folder(f"{tables}/accounts", last))
-        locations = spark.read.schema(services.LOCATION_SCHEMA).parquet(
-            _snapshot_folder(f"{tables}/locations", last))
-    dims_schema = T.StructType(DICTIONARY_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
-    try:
-        dims = (spark.read.schema(dims_schema).parquet(f"{tables}/dictionaries")
-                .where(F.col("snapshot_date") < F.lit(first)).drop("snapshot_date"))
-    except AnalysisException:
-        dims = spark.createDataFrame([], DICTIONARY_SCHEMA)
-    rows = staged.where(F.col("snapshot_date").isin(pending))
-    sync = services.service_sync(accounts, locations, dims, rows, latest=newest)
-    sync.added_labels.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/dictionaries", newest))
-    sync.locations.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/locations", newest))
-    sync.accounts.write.mode("overwrite").parquet(_snapshot_folder(f"{tables}/accounts", newest))
-    spark.createDataFrame([(d,) for d in pending], "snapshot_date date").write.mode("overwrite").parquet(
-        _snapshot_folder(f"{tables}/applied", newest))
-    return pending
+    sync = services.service_sync(accounts, locations, dims, rows, latest=days[-1])
+    run = runs[-1]["run"] + 1 if runs else 0
+    labels = dims.select("dictionary", "id", "label").unionByName(sync.added_labels.select("dictionary", "id", "label"))
+    for name, table in (("dictionaries", labels), ("locations", sync.locations), ("accounts", sync.accounts)):
+        table.write.mode("overwrite").parquet(f"{tables}/{name}/run={run}")
+    spark.createDataFrame([(run, days[0], days[-1], new["batch"])], _APPLIED).coalesce(1).write.mode(
+        "overwrite").parquet(f"{tables}/applied/batch_id={run}")
+    return days
 
 
 def stream_service_sync(source: DataFrame, tables: str, checkpoint: str) -> None:
     """Stage landed snapshot rows per micro-batch (a replayed batch rewrites
-    its own staging folder), then, with the input drained, apply each
-    complete snapshot once, in snapshot order."""
+    its own staging folder), then, with the input drained, apply what is new."""
     def each(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(batch_folder(f"{tables}/staging", batch_id))
 
     run_batches(source, each, checkpoint, "stream_service_sync")
-    apply_complete_snapshots(source.sparkSession, tables)
+    apply_staged_snapshots(source.sparkSession, tables)
 
 
 def service_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The accounts, locations and dictionaries after the last applied snapshot."""
-    applied = _applied_snapshots(spark, tables)
-    if not applied:
-        return services.empty_state(spark)
-    last = applied[-1]
-    accounts = spark.read.schema(services.ACCOUNT_SCHEMA).parquet(_snapshot_folder(f"{tables}/accounts", last))
-    locations = spark.read.schema(services.LOCATION_SCHEMA).parquet(_snapshot_folder(f"{tables}/locations", last))
-    dims = read_sink(spark, f"{tables}/dictionaries", DICTIONARY_SCHEMA)
-    return accounts, locations, dims
+    runs = _applied_runs(spark, tables)
+    return _state(spark, tables, runs[-1]["run"] if runs else None)
 
 
 def stream_outage_summary_job(spark: SparkSession, root: str) -> DataFrame:

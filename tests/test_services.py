@@ -148,3 +148,24 @@ def test_stream_restart_matches_batch(spark, scratch):
     want = services.sync_all(spark, rows)
     for got, exp in ((accounts, want.accounts), (locations, want.locations), (dims, want.dictionaries)):
         assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
+
+
+def test_snapshot_split_over_runs_loses_nothing(spark, scratch):
+    """A snapshot lands in two parts, a run stops before its log, and a newer
+    snapshot lands: the state is that of all rows at once."""
+    import shutil
+
+    rows = spark.read.schema(SCHEMAS["service_rows"]).parquet(os.path.join(data_root("sf0.001"), "service_rows.parquet"))
+    days = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())[:3]
+    rows = rows.where(F.col("snapshot_date").isin(days))
+    late = (F.col("snapshot_date") == days[1]) & (F.col("row_seq") % 2 == 0)
+    parts = [rows.where((F.col("snapshot_date") <= days[1]) & ~late), rows.where(late), rows.where(F.col("snapshot_date") == days[2])]
+    tables = f"{scratch}/tables"
+    for n, part in enumerate(parts):
+        part.write.parquet(f"{tables}/staging/batch_id={n}")
+        streams.apply_staged_snapshots(spark, tables)
+        if n == 1:  # as if the run had stopped before its last write
+            shutil.rmtree(f"{tables}/applied/batch_id=1")
+    want = services.sync_all(spark, rows)
+    for got, exp in zip(streams.service_tables(spark, tables), (want.accounts, want.locations, want.dictionaries)):
+        assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
