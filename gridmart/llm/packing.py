@@ -23,7 +23,7 @@ from gridmart.llm.texts import map_blocks, read_table, stored
 
 SEQUENCE_TOKENS = 2048
 STEP = 16
-_MEMO_WORDS = 300_000
+_MEMO_WORDS = 500_000  # twice as many words at most are kept, 150 MB in a task
 
 
 class _WordIds(dict):
@@ -34,28 +34,34 @@ class _WordIds(dict):
         super().__init__()
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.older = Tokenizer.from_str(definition), {}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        out = np.array(ids, "<u4").tobytes()
+        out = self.older.get(word)
+        if out is None:
+            out = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
-            if len(self) >= _MEMO_WORDS:
+            if len(self) >= _MEMO_WORDS:  # words in use come back from the older ones
+                self.older = dict(self)
                 self.clear()
             self[word] = out
         return out
 
 
+_memos: dict[str, _WordIds] = {}  # kept while a worker lives, for all its tasks
+
+
 def _tokenize(definition, end_id: int, length: int):
-    memo: list[_WordIds] = []
     end, size = np.array([end_id], "<u4").tobytes(), 4 * length
 
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
-        if not memo:
-            memo.append(_WordIds(definition.value))
+        if definition.value not in _memos:
+            _memos.clear()
+            _memos[definition.value] = _WordIds(definition.value)
+        memo = _memos[definition.value]
         rows, starts, parts, totals = [], [], [], []
         for i, text in enumerate(block.column("text").cast(pa.binary()).to_pylist()):
-            ids = b"".join([*map(memo[0].__getitem__, (text or b"").split()), end])
+            ids = b"".join([*map(memo.__getitem__, (text or b"").split()), end])
             for at in range(0, len(ids), size):
                 rows.append(i)
                 starts.append(at // 4)
