@@ -48,17 +48,22 @@ class _WordIds(dict):
         return out
 
 
-_memos: dict[str, _WordIds] = {}  # kept while a worker lives, for all its tasks
+_memos: dict[str, _WordIds] = {}
+
+
+def _memo(definition: str) -> _WordIds:
+    """The ids known in this worker; they outlive its tasks."""
+    if definition not in _memos:
+        _memos.clear()
+        _memos[definition] = _WordIds(definition)
+    return _memos[definition]
 
 
 def _tokenize(definition, end_id: int, length: int):
     end, size = np.array([end_id], "<u4").tobytes(), 4 * length
 
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
-        if definition.value not in _memos:
-            _memos.clear()
-            _memos[definition.value] = _WordIds(definition.value)
-        memo = _memos[definition.value]
+        memo = _memo(definition.value)
         rows, starts, parts, totals = [], [], [], []
         for i, text in enumerate(block.column("text").cast(pa.binary()).to_pylist()):
             ids = b"".join([*map(memo.__getitem__, (text or b"").split()), end])
