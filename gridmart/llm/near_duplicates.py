@@ -8,8 +8,10 @@ by rank and a document stops as soon as no later rank can lower a slot.
 
 Documents that agree in a band of the signature are candidates.  Within such a
 bucket every member is compared with two pivots, never with every other
-member.  Buckets of up to three members are thereby complete; larger ones that
-still hold several groups get eight new pivots at a time until a round finds no further link.
+member.  Buckets of up to three members are thereby complete.  Larger ones that
+still hold several groups get up to eight new pivots at a time until a round
+finds no further link.  These come from outside the bucket's largest group, so
+the few members that aren't yet part of it meet all the others.
 A link counts only if the full shingle sets reach the similarity asked for.
 """
 
@@ -128,10 +130,11 @@ def _forest(batches):
         yield pa.RecordBatch.from_pylist([{"item": x, "link": find(x)} for x in root])
 
 
-def _pairs(members: DataFrame, seeds: range) -> DataFrame:
-    """Each bucket's members with two pivots a seed, where sizes allow a link."""
+def _pairs(members: DataFrame, pool: DataFrame, seeds: range) -> DataFrame:
+    """Each bucket's members with two pivots a seed from its rows in ``pool``,
+    where sizes allow a link."""
     order = [F.struct(F.xxhash64("member", "key", F.lit(seed)).alias("_h"), "member", "size") for seed in seeds]
-    pivots = members.groupBy("key").agg(F.array(*map(F.min, order), *map(F.max, order)).alias("_p"))
+    pivots = pool.groupBy("key").agg(F.array(*map(F.min, order), *map(F.max, order)).alias("_p"))
     pivots = pivots.select("key", F.explode(F.array_distinct(F.transform("_p", lambda p: F.struct(p.member, p["size"])))).alias("_pivot"))
     small, large = F.least("size", "_pivot.size"), F.greatest("size", "_pivot.size")
     return (members.join(pivots, "key")
@@ -159,7 +162,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1")
     buckets = stored(keyed.join(shared, "key"), "buckets")
 
-    pairs = stored(_pairs(buckets, range(1)), "pairs")
+    pairs = stored(_pairs(buckets, buckets, range(1)), "pairs")
     members = buckets.select(F.col("member").alias("doc_id")).distinct()
     sets = stored(map_blocks(docs.join(members, "doc_id", "left_semi"), _sets, f"member {kind}, shingles binary"), "sets")
 
@@ -179,10 +182,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     while True:
         label = F.coalesce("component_id", "member")
         labelled = open_buckets.join(groups, "member", "left").select("key", "member", "size", label.alias("label"))
-        mixed = labelled.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a <> _b")
+        mixed = (labelled.groupBy("key", "label").agg(F.count("*").alias("_c"))
+                 .groupBy("key").agg(F.max(F.struct("_c", "label")).label.alias("main"), F.count("*").alias("_g")).where("_g > 1"))
+        crowds = stored(labelled.join(mixed, "key"), "crowds")
         by_item = groups.select(F.col("member").alias("item"), F.col("component_id").alias("_i"))
         by_link = groups.select(F.col("member").alias("link"), F.col("component_id").alias("_l"))
-        across = (_pairs(labelled.join(mixed, "key", "left_semi"), range(seed, seed + 4))
+        across = (_pairs(crowds, crowds.where("label <> main"), range(seed, seed + 4))
                   .join(by_item, "item", "left").join(by_link, "link", "left")
                   .where(F.coalesce("_i", "item") != F.coalesce("_l", "link")).select("item", "link"))
         seed += 4
