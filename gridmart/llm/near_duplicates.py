@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.texts import WHITE_SPACE, map_blocks, mix, read_table, run_hashes, split_words, stored
-from gridmart.operators.graph import connected_groups
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -130,6 +129,28 @@ def _forest(batches):
         yield pa.RecordBatch.from_pylist([{"item": x, "link": find(x)} for x in root])
 
 
+def _groups(links: DataFrame, kind: str) -> DataFrame:
+    """Each linked ``member`` with the smallest document it is connected to.
+
+    A round costs one shuffle: every document takes the smallest label among
+    its own and its neighbours', then that label's own label.  Labels are kept
+    as tables, whose size Spark knows, so it can broadcast small ones.
+    """
+    forest = stored(links.mapInArrow(_forest, f"item {kind}, link {kind}"), "forest")
+    edges = forest.where("item <> link")
+    edges = edges.unionByName(edges.select(F.col("link").alias("item"), F.col("item").alias("link")))
+    labels = stored(forest.groupBy("item").agg(F.min("link").alias("label")), "labels")
+    while True:
+        near = edges.join(labels.select(F.col("item").alias("link"), "label"), "link")
+        best = (labels.select("item", "label", F.col("label").alias("old"))
+                .unionByName(near.select("item", "label", F.lit(None).cast(kind).alias("old")))
+                .groupBy("item").agg(F.min("label").alias("best"), F.max("old").alias("old")))
+        hop = labels.select(F.col("item").alias("best"), "label")
+        labels = stored(best.join(hop, "best").select("item", "label", "old"), "labels")
+        if labels.where("label <> old").isEmpty():
+            return labels.select(F.col("item").alias("member"), F.col("label").alias("component_id"))
+
+
 def _pairs(members: DataFrame, pool: DataFrame, seeds: range) -> DataFrame:
     """Each bucket's members with two pivots a seed from its rows in ``pool``,
     where sizes allow a link."""
@@ -172,12 +193,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return stored(candidates.join(left, "item").join(right, "link").mapInArrow(
             _similar, f"item {kind}, link {kind}"), "links")
 
-    def grouped(links: DataFrame) -> DataFrame:
-        return stored(connected_groups(links.mapInArrow(_forest, f"item {kind}, link {kind}"))
-                      .select(F.col("item").alias("member"), F.col("group_id").alias("component_id")), "groups")
-
     links = confirmed(pairs)
-    groups = grouped(links)
+    groups = _groups(links, kind)
     open_buckets, seed = buckets.where("_n > 3"), 1
     while True:
         label = F.coalesce("component_id", "member")
@@ -195,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if more.isEmpty():
             break
         links = links.unionByName(more)
-        groups = grouped(links)
+        groups = _groups(links, kind)
 
     # Only sets with copies or links need a lookup.
     named = (classes.join(groups, "member", "left").where("copies > 1 or component_id is not null")
