@@ -118,3 +118,10 @@ def meeting_registrations(registrations: DataFrame, year: int) -> DataFrame:
 def mailing_list_export_job(spark: SparkSession, root: str) -> DataFrame:
     """The mailing list of the service snapshots under ``root`` as CSV lines."""
     return mailing_list_lines(mailing_list(read_table(spark, root, "service_rows")))
+
+
+def meeting_registration_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations for the latest annual meeting under ``root``."""
+    registrations = spark.read.parquet(f"{root.rstrip('/')}/member_annual_meeting.parquet")
+    year = registrations.agg(F.max("meetingyear")).first()[0]
+    return meeting_registrations(registrations, year)

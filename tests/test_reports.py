@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmart.plans import reports, services
 from gridmart.sources.tables import SCHEMAS, SERVICE_FIELDS
+from tests.conftest import data_root
 
 
 def _rows(spark, records):
@@ -64,3 +65,13 @@ def test_extract_quoting(spark):
     assert fields[9] == '"A ""B"""'
     assert len(fields) == len(SERVICE_FIELDS)
     assert rows.where(F.col("row_seq") == 1).count() == 1
+
+
+def test_registrations_of_latest_meeting(spark):
+    root = data_root("sf0.001")
+    rows = spark.read.parquet(f"{root}/member_annual_meeting.parquet").collect()
+    year = max(r.meetingyear for r in rows if r.meetingyear is not None)
+    want = sorted((r for r in rows if r.meetingyear == year),
+                  key=lambda r: (r.dts is None, r.dts or dt.datetime.min, r.memberno is not None, r.memberno or 0))
+    got = reports.meeting_registration_export_job(spark, root).orderBy("rank").collect()
+    assert [g.line for g in got] == [f"{r.memberno},{r.dts.isoformat() if r.dts else None}" for r in want]
