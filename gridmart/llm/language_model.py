@@ -2,11 +2,18 @@
 
 Tokens are the white-space separated words of a text, lower-cased, and one end.
 Each word is spelled byte by byte and closed by a space; the next byte depends
-on the longest suffix of the text so far that the tree retains.  A
-context is retained if it is frequent enough and if its next bytes diverge from
-those of its parent, the context without its first byte.  Estimates are
+on the longest suffix of the text so far that the tree retains.  A context is
+retained if it occurs often enough to judge and describes its next bytes better
+than its parent, the context without its first byte.  Both are absolute
+measures, so the tree grows with the texts it learns from.  Estimates are
 smoothed towards the parent's.
 
+The tree is a table with the estimate for every byte and the bytes before it.
+Estimates of near contexts, of up to two bytes, are few and go to every task;
+those of longer ones are made side by side, split by the three bytes nearest to
+the next.  Scoring looks each byte up: the most frequent ones in the task, the
+others by a join.
+
 Beside it stands a unigram model with add-one smoothing.  Words with at least a
 two-millionth of all tokens, of which there can be two million at most, are sent
 to the tasks; the others are joined by hash, where no word is frequent.
@@ -16,20 +23,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.hash_index import HashCounts
-from gridmart.llm.texts import FOLD, WHITE_SPACE, Words, blocks, map_blocks, read_table, split_words, stored
+from gridmart.llm.texts import (
+    FOLD, WHITE_SPACE, Words, blocks, map_blocks, mix, read_table, split_words, stored)
 
-DEPTH = 5
-MIN_CONTEXT_SHARE = 2e-5  # so there are at most 50,000 contexts of each length
-MIN_PAIR_SHARE = 2e-7
-MAX_CONTEXTS = 30_000  # those that diverge most; 60 MB in a task
-MIN_DIVERGENCE = 1e-7  # of a context, weighted with its share of all bytes
+DEPTH = 7  # with the next byte, the longest context fills a 64-bit key
+MIN_CONTEXT = 8  # occurrences
+MIN_GAIN = 3.0  # nats saved over all occurrences of a context
 SMOOTHING = 5.0
 MAX_COMMON_WORDS = 2_000_000
+MAX_COMMON_BYTES = 4_000_000  # 60 MB in a task; all others are joined
+_NEAR = 2
 _KEEP = 3_000_000
+_ROWS = 1_000_000  # of the tree in a task
+_SCALE = 1 << 32  # for logarithms as whole numbers
 _SPACE, _END = 32, 255  # no word has a space, no UTF-8 text the byte 255
 
 
@@ -48,9 +59,9 @@ def _spell(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def _context_codes(words: Words) -> np.ndarray:
+def _context_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each byte the model reads, preceded by up to ``DEPTH`` bytes of its text
-    and the space before that."""
+    and the space before that, and where each text begins."""
     stream, first = _spell(words)
     within = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
     codes = stream.astype(np.uint64)
@@ -59,7 +70,7 @@ def _context_codes(words: Words) -> np.ndarray:
         before[back:] = stream[:-back]
         before[within == back - 1] = _SPACE
         codes |= np.where(within >= back - 1, before, np.uint64(0)) << np.uint64(8 * back)
-    return codes
+    return codes, first
 
 
 class _Tally:
@@ -68,8 +79,9 @@ class _Tally:
     def __init__(self, kind: int):
         self.kind, self.parts, self.size = kind, [], 0
 
-    def add(self, keys: np.ndarray):
-        self.parts.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, weight: int = 1):
+        keys, counts = np.unique(keys, return_counts=True)
+        self.parts.append((keys, counts * weight))
         self.size += len(self.parts[-1][0])
         if self.size > _KEEP:
             self.merge()
@@ -94,89 +106,114 @@ class _Tally:
 
 
 def _count(batches):
-    """Counts of a task's words (kind 0) and bytes in context (kind 1)."""
+    """Counts of a task's words (kind 0) and bytes in context (kind 1).  Texts
+    held out add bytes in context with the count 0, as these get estimates too."""
     tallies = _Tally(0), _Tally(1)
     for block in blocks(batches):
-        words = split_words(block.column("text"), WHITE_SPACE)
-        if len(words.start):
-            for tally, keys in zip(tallies, (words.hashes(), _context_codes(words))):
-                tally.add(keys)
-                if tally.size > _KEEP:
-                    yield from tally.rows()
+        held_out = block.column("held_out")
+        for weight, chosen in ((1, pc.invert(held_out)), (0, held_out)):
+            texts = block.column("text").filter(chosen)
+            if not len(texts):
+                continue
+            words = split_words(texts, WHITE_SPACE)
+            if weight:
+                tallies[0].add(words.hashes())
+            tallies[1].add(_context_codes(words)[0], weight)
+        for tally in tallies:
+            if tally.size > _KEEP:
+                yield from tally.rows()
     for tally in tallies:
         yield from tally.rows()
 
 
-class SuffixTree:
-    """Next-byte distributions of the retained contexts as a table of states.
+def _extend(depth: int, codes: np.ndarray, counts: np.ndarray, own: np.ndarray, used: np.ndarray):
+    """From the estimates by contexts of ``depth - 1`` bytes those by ``depth``.
 
-    The prefixes of a retained context are retained with it, so the state after
-    a byte follows from the state before it.
+    ``own`` has each code's probability in its context, ``used`` the one by the
+    longest retained context so far.  All codes that share a context of
+    ``depth`` bytes must be there.
     """
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, depths: np.ndarray):
-        """``codes``: a context of ``depths`` bytes and the byte after it."""
-        total = max(float(counts[depths == 0].sum()), 1.0)
-        table: dict[bytes, np.ndarray] = {b"": np.zeros(256), b" ": np.zeros(256)}
-        for code, n, depth in zip(codes.tolist(), counts.tolist(), depths.tolist()):
-            spelled = code.to_bytes(8, "big")[7 - depth:]
-            table.setdefault(spelled[:-1], np.zeros(256))[spelled[-1]] += n
-        smooth, gain = {}, {}
-        for context in sorted(table, key=len):
-            n = table[context]
-            if not context:
-                smooth[context] = (n + 1) / (n.sum() + 256)
-                continue
-            parent = smooth[_longest(context[1:], smooth)]
-            smooth[context] = own = (n + SMOOTHING * parent) / (n.sum() + SMOOTHING)
-            gain[context] = n.sum() / total * float(own @ np.log(own / parent))
-        best = sorted((c for c in gain if gain[c] >= MIN_DIVERGENCE), key=lambda c: (-gain[c], c))[:MAX_CONTEXTS]
-        kept = {b"", b" "} | {c[:k] for c in best for k in range(1, len(c) + 1)} & table.keys()
-        states = sorted(kept, key=lambda c: (len(c), c))
-        number = {c: k for k, c in enumerate(states)}
-        self.start = number[b" "]
-        self.log10 = np.log10(np.stack([smooth[c] for c in states])).astype(np.float32).ravel()
-        self.next = np.zeros((len(states), 256), np.int32)
-        for k, context in enumerate(states):
-            if context:  # as after the parent, but for the longer states
-                self.next[k] = self.next[number[_longest(context[1:], number)]]
-            for byte in np.flatnonzero(table[context]).tolist():
-                if (longer := context + bytes([byte])) in number:
-                    self.next[k, byte] = number[longer]
-        self.next[:, _END] = self.start
-        self.next = self.next.ravel()
-
-    def score(self, words: Words) -> np.ndarray:
-        """log10 probability of each text.
-
-        The texts are read in many stretches side by side.  Each begins
-        ``DEPTH`` bytes early, after which its state no longer depends on where
-        it began.
-        """
-        stream, first = _spell(words)
-        width = 64
-        rows = len(stream) // width + 1
-        padded = np.full(DEPTH + rows * width, _END, np.uint8)
-        padded[DEPTH:DEPTH + len(stream)] = stream
-        state, logs = np.zeros(rows, np.int32), np.empty((width, rows), np.float32)
-        for at in range(DEPTH + width):
-            cell = state * 256 + padded[at::width][:rows]
-            if at >= DEPTH:
-                logs[at - DEPTH] = self.log10[cell]
-            state = self.next[cell]
-        return np.add.reduceat(logs.T.ravel()[:len(stream)], first[:-1], dtype=np.float64)
-
-
-def _longest(context: bytes, known) -> bytes:
-    """The longest suffix of ``context`` that is ``known``."""
-    while context not in known:
-        context = context[1:]
-    return context
+    if not len(codes):
+        return own, used
+    pairs, back = np.unique(codes & np.uint64((1 << (8 * depth + 8)) - 1), return_inverse=True)
+    n = np.bincount(back, counts, len(pairs))
+    parent, shorter = np.empty(len(pairs)), np.empty(len(pairs))
+    parent[back], shorter[back] = own, used
+    context = pairs >> np.uint64(8)
+    first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+    at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(pairs))))
+    total = np.add.reduceat(n, first)
+    own = (n + SMOOTHING * parent) / (total[at] + SMOOTHING)
+    # Next bytes that no text has here share what smoothing leaves them.
+    left = SMOOTHING / (total + SMOOTHING)
+    unseen = np.maximum(1 - np.add.reduceat(parent, first), 0) * left
+    gain = total * (np.add.reduceat(own * np.log(own / parent), first) + unseen * np.log(left))
+    retained = (total >= MIN_CONTEXT) & (gain >= MIN_GAIN)
+    return own[back], np.where(retained[at], own, shorter)[back]
+
+
+def near_estimates(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``codes`` of a byte and the two before it, sorted, with
+    their ``own`` and ``used`` estimates (see :func:`_extend`)."""
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order]
+    byte = (codes & np.uint64(255)).astype(np.int64)
+    own = used = ((np.bincount(byte, counts, 256) + 1) / (counts.sum() + 256))[byte]
+    for depth in range(1, _NEAR + 1):
+        own, used = _extend(depth, codes, counts, own, used)
+    return codes, own, used
+
+
+def estimates(codes: np.ndarray, counts: np.ndarray, near) -> np.ndarray:
+    """The probability of each code's last byte after the bytes before it."""
+    at = np.searchsorted(near[0], codes & np.uint64((1 << (8 * _NEAR + 8)) - 1))
+    own, used = near[1][at], near[2][at]
+    for depth in range(_NEAR + 1, DEPTH + 1):
+        own, used = _extend(depth, codes, counts, own, used)
+    return used
+
+
+def _estimator(near):
+    def estimate(batches):
+        batches = [b for b in batches if len(b)]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        keys, counts = (table.column(c).to_numpy() for c in ("key", "n"))
+        cost = (-np.log10(estimates(keys.view(np.uint64), counts, near.value)) * _SCALE).astype(np.int64)
+        table = table.append_column("cost", pa.array(np.maximum(cost, 1)))
+        yield from table.to_batches(max_chunksize=100_000)
+    return estimate
+
+
+def _tree(contexts: DataFrame) -> DataFrame:
+    """``contexts`` (``key``, ``n``) with ``cost``, the negative logarithm of
+    the key's last byte after the others, in units of 1 / ``_SCALE``."""
+    spark = contexts.sparkSession
+    near = contexts.groupBy(F.col("key").bitwiseAND((1 << (8 * _NEAR + 8)) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    near = near_estimates(near.column("key").to_numpy().view(np.uint64), near.column("n").to_numpy())
+    parts = max(spark.sparkContext.defaultParallelism, contexts.count() // _ROWS + 1)
+    nearest = F.col("key").bitwiseAND((1 << (8 * _NEAR + 16)) - 256)
+    return stored(contexts.repartition(parts, nearest).mapInArrow(
+        _estimator(spark.sparkContext.broadcast(near)), "key long, n long, cost long"), "tree")
+
+
+def _split_common(tree: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most frequent rows, ``MAX_COMMON_BYTES`` at most, and the others."""
+    often = F.coalesce(F.floor(4 * F.log2("n")), F.lit(-1))
+    least, rows = None, 0
+    for level, n in sorted(tree.groupBy(often).count().collect(), reverse=True):  # 250 levels at most
+        rows += n
+        if rows > MAX_COMMON_BYTES:
+            break
+        least = level
+    common = often >= least if least is not None else F.lit(False)
+    return tree.where(common), tree.where(~common)
 
 
 def _scorer(model):
     def score(block: pa.RecordBatch) -> pa.RecordBatch:
-        tree, common, unigrams = model.value
+        frequent, common, unigrams = model.value
         words = split_words(block.column("text"), WHITE_SPACE)
         hashes, doc, n = words.hashes(), words.doc, len(block)
         counts = common.get(hashes)
@@ -184,13 +221,17 @@ def _scorer(model):
         known = np.where(rare, 0, np.log10(counts + 1.0))
         seen = np.bincount(doc[~rare], minlength=n) + (unigrams["texts"] > 0)
         tokens = np.diff(words.first) + 1
-        first = np.searchsorted(np.flatnonzero(rare), words.first).astype(np.int32)
+        codes, begin = _context_codes(words)
+        costs = frequent.get(mix(codes))
+        other = costs == 0
+        lists = lambda keys, chosen, first: pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(np.flatnonzero(chosen), first).astype(np.int32)), pa.array(keys[chosen].view(np.int64)))
         return pa.record_batch({
             "doc_id": block.column("doc_id"), "held_out": block.column("held_out"), "n_tokens": tokens,
             "common": seen,
             "logs": np.bincount(doc, known, n) + np.log10(unigrams["texts"] + 1.0) - tokens * np.log10(unigrams["smoothed"]),
-            "score": tree.score(words),
-            "rare": pa.ListArray.from_arrays(pa.array(first), pa.array(hashes[rare].view(np.int64)))})
+            "cost": np.add.reduceat(costs, begin[:-1]),
+            "rare": lists(hashes, rare, words.first), "rare_bytes": lists(codes, other, begin)})
     return score
 
 
@@ -206,7 +247,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     training = docs.where(~F.col("held_out"))
-    counts = stored(training.select("text").mapInArrow(_count, "kind int, key long, n long")
+    counts = stored(docs.select("text", "held_out").mapInArrow(_count, "kind int, key long, n long")
                     .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     vocabulary, contexts = (counts.where(F.col("kind") == k).select("key", "n") for k in (0, 1))
     texts = training.count()
@@ -215,33 +256,24 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     least = tokens / MAX_COMMON_WORDS
     common = vocabulary.where(F.col("n") >= least).toArrow()
 
-    # The counts of all shorter contexts follow from those of the longest.
-    total = contexts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    masks = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << (8 * d + 8)) - 1).alias("mask"))
-                      for d in range(DEPTH + 1)])
-    # A token that is shorter than a context has zeros there.
-    pairs = (contexts.select("key", "n", F.explode(masks).alias("m"))
-             .select("n", "m.depth", F.col("key").bitwiseAND(F.col("m.mask")).alias("code"))
-             .where("depth = 0 or shiftright(code, 8 * depth) > 0")
-             .groupBy("depth", "code").agg(F.sum("n").alias("n")))
-    pairs = pairs.where(F.col("n") >= total * MIN_PAIR_SHARE)
-    frequent = pairs.groupBy("depth", F.shiftright("code", 8).alias("context")).agg(F.sum("n").alias("_n"))
-    frequent = frequent.where(F.col("_n") >= total * MIN_CONTEXT_SHARE)
-    tree = (pairs.withColumn("context", F.shiftright("code", 8)).join(frequent, ["depth", "context"])
-            .select("code", "n", "depth").toArrow())
+    frequent, others = _split_common(_tree(contexts))
     column = lambda table, name: table.column(name).to_numpy()
-    model = (SuffixTree(*(column(tree, c) for c in ("code", "n", "depth"))),
+    frequent = frequent.select("key", "cost").toArrow()
+    model = (HashCounts(mix(column(frequent, "key").view(np.uint64)), column(frequent, "cost")),
              HashCounts(column(common, "key").view(np.uint64), column(common, "n")),
              {"texts": texts, "smoothed": tokens + distinct + (texts > 0) + 1.0})
     scored = stored(map_blocks(docs, _scorer(docs.sparkSession.sparkContext.broadcast(model)),
-                               f"doc_id {kind}, held_out boolean, n_tokens long, common long, logs double, score double, "
-                               "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
+                               f"doc_id {kind}, held_out boolean, n_tokens long, common long, logs double, cost long, "
+                               "rare array<long>, rare_bytes array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
     looked_up = (scored.select("row", F.explode("rare").alias("key")).join(vocabulary.where(F.col("n") < least), "key")
                  .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("more")))
-    return (scored.drop("rare").join(looked_up, "row", "left")
+    spelled = (scored.select("row", F.explode("rare_bytes").alias("key")).join(others.select("key", F.col("cost").alias("_c")), "key")
+               .groupBy("row").agg(F.sum("_c").alias("rest")))
+    return (scored.drop("rare", "rare_bytes").join(looked_up, "row", "left").join(spelled, "row", "left")
             .select("doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0))).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("logs") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("logs") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+                    (-(F.col("cost") + F.coalesce("rest", F.lit(0))) / _SCALE).alias("score")))
 
 
 def score_documents_job(spark, root: str) -> DataFrame:

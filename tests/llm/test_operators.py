@@ -137,9 +137,25 @@ def test_language_model(docs, texts):
 
 
 def test_suffix_tree_probabilities_sum_to_one():
-    codes = np.array([97, (97 << 8) | 98, 98], np.uint64)
-    tree = language_model.SuffixTree(codes, np.array([50, 40, 50]), np.array([0, 1, 0]))
-    assert np.allclose((10.0 ** tree.log10.reshape(-1, 256)).sum(axis=1), 1, atol=1e-4)
+    context = int.from_bytes(b"abcdefg\0")
+    codes = np.array([context + b for b in range(256)], np.uint64)
+    counts = np.where(np.arange(256) == 98, 40, np.arange(256) % 3)
+    chances = language_model.estimates(codes, counts, language_model.near_estimates(codes & np.uint64(0xFFFFFF), counts))
+    assert chances.sum() == pytest.approx(1) and chances.argmax() == 98
+
+
+def test_suffix_tree_learns_from_contexts_of_any_share(spark, monkeypatch):
+    # "x" follows "q12345" in one of 20,000 words only, "y" follows "w12345".
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400_000)]
+    texts = [" ".join(["q12345x", *words[i::20], "w12345y", words[i]]) for i in range(20)]
+    rows = [(i, t, "", 1) for i, t in enumerate([*texts, "q12345x", "q12345y"])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = by_id(language_model.score_documents(df, F.col("doc_id") >= 20))
+    assert got[20].score > got[21].score + 0.5
+    monkeypatch.setattr(language_model, "MAX_COMMON_BYTES", 100)
+    joined = by_id(language_model.score_documents(df, F.col("doc_id") >= 20))
+    assert all(joined[i].score == pytest.approx(got[i].score) for i in got)
 
 
 def test_personal_data(spark):
