@@ -2,7 +2,8 @@
 
 Regular expressions propose spans.  Validators then decide: address parts must
 be at most 255, card numbers pass the Luhn test, account numbers (IBAN) the
-mod-97 test.  Secrets have no checksum; words such as "password" shortly before
+mod-97 test.  An account number is as long as its country prescribes, whatever
+follows it, and is looked for at every word, also within a number that fails.  Secrets have no checksum; words such as "password" shortly before
 a span raise its score, and only spans with a high enough score count.
 
 The patterns use possessive quantifiers and start only where a run of their
@@ -16,12 +17,23 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.texts import read_table
 
+#: Countries by the characters of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
+
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    # Takes one letter, so that the search goes on within the number, which is group 1.
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]",
     "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,200}+(?![A-Za-z0-9_+/-])",
 }
 BASE = ("email", "ip", "card", "phone")
@@ -61,6 +73,13 @@ def _mod97(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(turned)), F.lit(0), add) == 1
 
 
+def _apart(spans: Column) -> Column:
+    """``spans`` without those that begin before the end of the last one taken."""
+    def add(taken, s):
+        return F.when(F.coalesce(F.try_element_at(taken, F.lit(-1)).end <= s.start, F.lit(True)), F.concat(taken, F.array(s))).otherwise(taken)
+    return F.aggregate(spans, F.slice(spans, 1, 0), add)
+
+
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
         return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
@@ -82,10 +101,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     out = docs.drop("found", *names)
     text, needs = F.coalesce(F.col("text"), F.lit("")), {"email": "@", "phone": "+", "ip": "."}
     none = F.array().cast("array<string>")
-    found = {k: F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in PATTERNS.items()}
+    found = {k: F.regexp_extract_all(text, F.lit(p), F.lit(int(k == "iban"))) for k, p in PATTERNS.items()}
     out = out.withColumns({f"_{k}": F.when(text.contains(needs[k]), v).otherwise(none) if k in needs else v
                            for k, v in found.items()})
-    out = out.withColumns({f"_{k}_starts": F.when(F.size(f"_{k}") > 0, _starts(F.split(text, p, -1), F.col(f"_{k}")))
+    taken = lambda k: F.transform(f"_{k}", lambda v: F.substring(v, 1, 1)) if k == "iban" else F.col(f"_{k}")
+    out = out.withColumns({f"_{k}_starts": F.when(F.size(f"_{k}") > 0, _starts(F.split(text, p, -1), taken(k)))
                            for k, p in PATTERNS.items()})
     spans = []
     for kind in PATTERNS:
@@ -102,7 +122,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
                             value.alias("value"), score.alias("score"))
         valid = F.filter(F.transform(f"_{kind}", span), lambda s: (s.score >= MIN_SCORE) & _valid(kind, s["value"]))
-        spans.append(valid)
+        spans.append(_apart(valid) if kind == "iban" else valid)
     return out.withColumn("found", F.concat(*spans)).drop(*names)
 
 

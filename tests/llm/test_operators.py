@@ -171,6 +171,21 @@ def test_personal_data(spark):
     assert [got[i].found for i in (2, 3, 4)] == [[], [], []]
 
 
+@pytest.mark.parametrize("text, numbers", [
+    ("DE89370400440532013000 Thanks", ["DE89370400440532013000"]),
+    ("IBAN DE89370400440532013000 BIC COBADEFFXXX", ["DE89370400440532013000"]),
+    ("ü DE89 3704 0044 0532 0130 00 EUR 12", ["DE89 3704 0044 0532 0130 00"]),
+    ("AT12 DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32",
+     ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]),
+    ("DE88370400440532013000 DE893704004405320130001", []),
+])
+def test_account_numbers_before_other_words(spark, text, numbers):
+    # Published sample numbers and made-up neighbours.
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text, "", 1)], SCHEMA)).first().found
+    spans = [s for s in found if s.kind == "iban"]
+    assert [s.value for s in spans] == numbers and all(text[s.start:s.end] == s.value for s in spans)
+
+
 def test_licenses(spark):
     df = spark.createDataFrame([
         (1, "Under THE MIT\nLicense. Apache License, Version 2.0; cc-by-nc", "", 1), (2, None, "", 1), (3, "", "", 1),
