@@ -34,7 +34,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # Takes one letter, so that the search goes on within the number, which is group 1.
     "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]",
-    "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,200}+(?![A-Za-z0-9_+/-])",
+    "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,}+(?![A-Za-z0-9_+/-])",
 }
 BASE = ("email", "ip", "card", "phone")
 CONTEXT = "(?i)(?:password|passwd|token|secret|api.?key|credential)[^\\n]{0,12}$"

@@ -186,6 +186,12 @@ def test_account_numbers_before_other_words(spark, text, numbers):
     assert [s.value for s in spans] == numbers and all(text[s.start:s.end] == s.value for s in spans)
 
 
+def test_long_secrets(spark):
+    secret = "ab12" * 75  # made up for the test
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, f"token={secret} end", "", 1)], SCHEMA)).first().found
+    assert [(s.kind, s.start, s["value"]) for s in found] == [("secret", 6, secret)]
+
+
 def test_licenses(spark):
     df = spark.createDataFrame([
         (1, "Under THE MIT\nLicense. Apache License, Version 2.0; cc-by-nc", "", 1), (2, None, "", 1), (3, "", "", 1),
