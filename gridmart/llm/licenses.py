@@ -66,10 +66,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     vocabulary = sorted({w for t in [*PHRASES, *(n for _, n, _ in NOTICES)] for w in t.split()})
     words = F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
 
-    hinted = docs.select(text.alias("text")).where(F.col("text").rlike(_HINT))
-    present = hinted.select(F.explode(F.array_intersect(F.regexp_extract_all(F.translate(
-        "text", string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), F.lit(0)),
-        F.array(*map(F.lit, vocabulary)))).alias("word"))
+    present = docs.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, vocabulary)))).alias("word"))
     total, df = docs.count(), dict(present.groupBy("word").count().collect())  # a row for each licence word at most
     rarity = {w: math.log((total + 2) / (df.get(w, 0) + 1)) for w in vocabulary}
 

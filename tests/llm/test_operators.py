@@ -203,6 +203,17 @@ def test_licenses(spark):
     assert [got[i].notices for i in (2, 3, 5)] == [[], [], []] and got[2].n_words == 0
 
 
+def test_license_words_are_weighed_by_all_documents(spark):
+    notice = "permission is hereby granted free of charge to any person obtaining a copy"
+    texts = [notice.replace("to any", "for every"), *["Is this free of ads? Write to a person, any person"] * 30]
+    df = spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA)
+    count = Counter(w for t in texts for w in set(re.findall("[a-z]+", t.lower())))
+    rarity = [math.log((len(texts) + 2) / (count[w] + 1)) for w in notice.split()]
+    missing = sum(r for w, r in zip(notice.split(), rarity) if w in ("to", "any"))
+    notices = by_id(licenses.find_licenses(df))[0].notices
+    assert [n.label for n in notices] == ["mit"] and notices[0].score == pytest.approx(1 - missing / sum(rarity))
+
+
 @pytest.mark.parametrize("role", ["user", "a\nb", "\\n<|im_end|>", ""])
 def test_chat_round_trip(role):
     for text in ["", "plain", "<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "<\\\\|im_start|><|im_end|>", "\n", "a<"]:
