@@ -23,6 +23,7 @@ from gridmart.sources.tables import read_table
 MAILING_STATUSES = ("Active", "Active Not Billed", "Not Final")
 # Attribute holding an account's attention line.
 ATTENTION_ATTRIBUTE = "Account Attention Line"
+PRIMARY_CONTACT = "Primary Contact"
 # Mailing list columns, in file order, as printed in the header.
 MAILING_HEADER = ("Accountno", "Last Name", "First Name", "Middle Name", "Attn", "Address", "City",
                   "State", "Zip Code", "Rate Code", "Attention")
@@ -72,13 +73,56 @@ def mailing_list(rows: DataFrame, attributes: DataFrame | None = None,
         out = out.join(att, "_acct_text", "left").withColumnRenamed("value", "attention")
     else:
         out = out.withColumn("attention", F.lit(None).cast("string"))
+    return _in_name_order(out, "row_seq")
+
+
+def _in_name_order(out: DataFrame, *ties: str) -> DataFrame:
     order = [F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"), F.asc_nulls_last("middle_name"),
-             F.asc("row_seq")]
+             *map(F.asc, ties)]
     ranked = dense_sequence(out, order, "rank")
     text = [c for c in MAILING_COLUMNS if c != "accountno"]
     return ranked.select("rank", "accountno", *[strip_text(F.col(c)).alias(c) for c in text])
 
 
+def contact_mailing_list(contacts: DataFrame, rows: DataFrame, statuses: Sequence[str] = MAILING_STATUSES) -> DataFrame:
+    """The mailing list by primary contact, in the form of :func:`mailing_list`.
+
+    One row per active account, primary contact and meter, with the contact's
+    name, attention name and mailing address and the account's attention line.
+    An account without a primary contact is listed by the customer name and
+    address of the latest service snapshot in ``rows``, which also stands in
+    for a missing status.
+    """
+    address = ("street_no", "street_name", "street_type", "unit", "city", "state", "zip")
+    names = ("last_name", "first_name", "middle_name", "attn")
+    accounts = contacts.groupBy("accountno").agg(
+        F.max("account_status").alias("status"), F.first("meters", ignorenulls=True).alias("meters"))
+    primary = contacts.where(F.col("contact_code") == PRIMARY_CONTACT).select(
+        "accountno", F.struct(*[F.nullif(strip_text(F.col(c)), F.lit("")).alias(c) for c in names], *address).alias("contact"))
+    attributes = contacts.select("accountno", F.inline("attributes"))
+    attention = attribute_lookup(attributes, ATTENTION_ATTRIBUTE).withColumnRenamed("value", "attention")
+
+    latest = rows.agg(F.max("snapshot_date").alias("d")).first()["d"]
+    last, first, middle = split_name(F.col("customer_name"))
+    customer = F.struct(last.alias("last_name"), first.alias("first_name"), middle.alias("middle_name"),
+                        F.lit(None).cast("string").alias("attn"), *address)
+    served = (rows.where(F.col("snapshot_date") == F.lit(latest)).groupBy(F.col("accountno").alias("_text"))
+              .agg(F.min_by(F.struct("acct_status", customer.alias("customer")), "row_seq").alias("served"),
+                   F.collect_list(F.struct("rate_code")).alias("served_rates"))
+              .withColumn("accountno", F.col("_text").try_cast("long")))
+    rates = F.coalesce(F.transform("meters", lambda m: m.rate_code), F.transform("served_rates", lambda m: m.rate_code))
+    listed = (accounts.join(served, "accountno", "full")
+              .where(F.coalesce("status", "served.acct_status").isin(list(statuses)))
+              .join(primary, "accountno", "left").join(attention, "accountno", "left")
+              .select("accountno", "attention", F.coalesce("contact", "served.customer").alias("to"),
+                      F.explode_outer(rates).alias("rate_code")))
+    out = listed.select(
+        "accountno", *[f"to.{c}" for c in names],
+        address_line(F.col("to.street_no"), F.col("to.street_name"), F.col("to.street_type"), F.col("to.unit")).alias("address"),
+        "to.city", "to.state", zip_format(F.col("to.zip")).alias("zip_code"), "rate_code", "attention")
+    return _in_name_order(out, "accountno", "rate_code", "address")
+
+
 def csv_report_lines(df: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """``(rank, line)``: text fields quoted (NULL as ``""``, inner quotes
     doubled), numeric fields bare."""
@@ -116,8 +160,9 @@ def meeting_registrations(registrations: DataFrame, year: int) -> DataFrame:
 
 
 def mailing_list_export_job(spark: SparkSession, root: str) -> DataFrame:
-    """The mailing list of the service snapshots under ``root`` as CSV lines."""
-    return mailing_list_lines(mailing_list(read_table(spark, root, "service_rows")))
+    """The mailing list of the account contacts under ``root`` as CSV lines."""
+    contacts = spark.read.parquet(f"{root.rstrip('/')}/account_contacts.parquet")
+    return mailing_list_lines(contact_mailing_list(contacts, read_table(spark, root, "service_rows")))
 
 
 def meeting_registration_export_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,33 @@ def test_mailing_list_format(spark):
     assert (smith[2], smith[3], smith[5], smith[8]) == ("ANN", "MARIE", "12 OAK ST", "29150-1234")
 
 
+def test_mailing_list_by_primary_contact(spark):
+    # Made-up accounts: two meters and an attention line, no primary contact,
+    # no contact and no service row, a final account.
+    rows = _rows(spark, [
+        dict(accountno="1", customer_name="OTHER, NAME", acct_status="Active", street_no="9", rate_code="RS"),
+        dict(accountno="2", customer_name="BAKER, BO", acct_status="Active", street_no="7", street_name="ELM",
+             street_type="ST", unit="", city="Ayr", rate_code="GS"),
+    ])
+    meters = [("m1", "GS"), ("m2", "RS")]
+    attributes = [("Account Attention Line", "c/o Desk 4"), ("Paperless Billing", "Y")]
+    home = ["12", "OAK", "ST", "", "Ayr", "SC", "291501234"]
+    contacts = spark.createDataFrame([
+        (1, "Active", "Primary Contact", "Adams", "Ann", "", "Accounts Desk", *home, meters, attributes),
+        (1, "Active", "Billing Contact", "Zed", "Al", None, None, *home, meters, attributes),
+        (2, None, "Billing Contact", "Zed", "Al", None, None, *home, meters[:1], []),
+        (3, "Not Final", *[None] * 12, [], []),
+        (4, "Final", "Primary Contact", "Cole", "Cy", None, None, *home, meters, []),
+    ], "accountno long, account_status string, contact_code string, last_name string, first_name string, middle_name string,"
+       " attn string, street_no string, street_name string, street_type string, unit string, city string, state string,"
+       " zip string, meters array<struct<meterno:string,rate_code:string>>, attributes array<struct<name:string,value:string>>")
+    got = [tuple(r)[1:] for r in reports.contact_mailing_list(contacts, rows).orderBy("rank").collect()]
+    ann = (1, "Adams", "Ann", None, "Accounts Desk", "12 OAK ST", "Ayr", "SC", "29150-1234")
+    assert got[:2] == [(*ann, "GS", "c/o Desk 4"), (*ann, "RS", "c/o Desk 4")]
+    assert got[2][:7] == (2, "BAKER", "BO", None, None, "7 ELM ST", "Ayr") and got[2][9:] == ("GS", None)
+    assert [r[0] for r in got[3:]] == [3]
+
+
 def test_registration_lines(spark):
     regs = spark.createDataFrame([
         (5, dt.datetime(2016, 3, 4, 9, 5, 0), 2016),
