@@ -110,7 +110,7 @@ def _crowds(sample: np.ndarray) -> np.ndarray:
         if close.sum() >= CROWD:
             centres.append(v)
             free &= ~close
-    return np.array(centres).reshape(-1, sample.shape[1])
+    return np.array(centres).reshape(len(centres), sample.shape[1])
 
 
 def _candidates(table: pa.Table) -> pa.Table:
