@@ -37,7 +37,7 @@ LEAF = 1000
 OVERLAP = 0.11  # of the spread of the vectors, on each side of a split
 BLOCK = 4096
 _BITS = 128
-_FAR_BITS = 42  # 6 deviations beyond what differs between vectors at 0.9
+_FAR_BITS = 38  # 5 deviations beyond what differs between vectors at 0.9
 _ANGLE = np.arccos(SIMILAR)
 _IN_CROWD = np.cos(_ANGLE / 2) + 1e-12
 _NEAR_CROWD = np.cos(1.5 * _ANGLE) - 1e-12
@@ -169,7 +169,8 @@ def _near_crowds(profiles: DataFrame, schema: str) -> DataFrame:
     near = profiles.select("id", "vector", F.explode("near").alias("crowd"))
     touched = near.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("outside"))
     sizes = (profiles.where("crowd is not null").groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("inside")).join(touched, "crowd"))
-    grid = lambda rows, own, other, side: rows.join(sizes, "crowd").select(
+    # There are at most SAMPLE / CROWD crowds.
+    grid = lambda rows, own, other, side: rows.join(F.broadcast(sizes), "crowd").select(
         "crowd", F.pmod(F.xxhash64("id"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
         "id", "vector", F.lit(side).alias("side"))
     pairs = grid(profiles.select("id", "vector", "crowd"), "inside", "outside", 0).unionByName(grid(near, "outside", "inside", 1))
@@ -232,7 +233,7 @@ def similar_vectors(embeddings: DataFrame, id_column: str, vector_column: str) -
                    .groupBy("leaf").applyInArrow(_linked, links).select("id", "link"), "links")
     beside = stored(_near_crowds(profiles, links), "links")
     crowds = profiles.where("crowd is not null").groupBy("crowd").agg(F.min("id").alias("link"), (F.count("*") - 1).alias("links"))
-    inside = stored(profiles.where("crowd is not null").select("id", "crowd").join(crowds, "crowd").select("id", "links", "link"), "links")
+    inside = stored(profiles.where("crowd is not null").select("id", "crowd").join(F.broadcast(crowds), "crowd").select("id", "links", "link"), "links")
 
     edges = found.unionByName(beside.select("id", "link")).unionByName(inside.select("id", "link"))
     groups = components(edges.withColumnRenamed("id", "item"))
