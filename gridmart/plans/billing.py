@@ -476,6 +476,23 @@ def meter_reading_chains(meters_to_bill: DataFrame) -> DataFrame:
     return chain_summary(edges).withColumnRenamed("group", "meterno")
 
 
+def billing_cycle_lag(t: BillingTables) -> DataFrame:
+    """Per billing cycle and month of the bill run: bills, billed closing reads
+    and the days from read to bill.  A bill and a read make one pair, however many
+    invoice lines join them."""
+    bills = t.billing_summary.select("bill_id", "cycle", "dts")
+    lines = t.invoice_master.select("accountno", F.col("invoiceno").alias("_invoice"), F.col("key").alias("bill_id")).distinct()
+    reads = t.meter_reading.where("billed = 'Y'").select("reading_id", "meterno", "reading_date", F.col("bill_id").alias("_invoice"))
+    links = (t.meters_to_bill.where("billed = 'Y'")
+             .select("accountno", "meterno", F.col("tometerreadingid").alias("reading_id")).distinct())
+    pairs = (lines.join(reads, "_invoice").join(links, ["accountno", "meterno", "reading_id"])
+             .select("bill_id", "reading_id", "reading_date").distinct().join(bills, "bill_id"))
+    lag = days_between(F.col("dts"), F.col("reading_date"))
+    return pairs.groupBy("cycle", F.trunc("dts", "month").alias("month")).agg(
+        F.countDistinct("bill_id").alias("bills"), F.count("*").alias("reads"), F.min(lag).alias("min_days"),
+        F.avg(lag).alias("mean_days"), F.max(lag).alias("max_days"))
+
+
 # --------------------------------------------------------------------------
 # Jobs: read the extracts under ``root`` and run with whole-history defaults
 # --------------------------------------------------------------------------
@@ -584,3 +601,7 @@ def usage_duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
 def rate_change_drops_job(spark: SparkSession, root: str) -> DataFrame:
     return rate_change_drops(read_table(spark, root, "meters_to_bill"), read_table(spark, root, "meter_reading"),
                              read_table(spark, root, "account_usage"))
+
+
+def billing_cycle_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return billing_cycle_lag(read_billing_tables(spark, root))

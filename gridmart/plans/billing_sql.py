@@ -243,3 +243,16 @@ JOIN meter_reading r ON r.reading_id = t.tometerreadingid AND r.billed = 'Y'
 JOIN opening o ON o.reading_id = t.frommeterreadingid
 WHERE t.billed = 'Y' AND NOT list_contains(o.rates, r.rate_code)
 """
+
+BILLING_CYCLE_LAG_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT b.bill_id, b.cycle, b.dts, r.reading_id, r.reading_date
+  FROM billing_summary b JOIN invoice_master i ON i.key = b.bill_id
+  JOIN meter_reading r ON r.bill_id = i.invoiceno AND r.billed = 'Y'
+  WHERE EXISTS (FROM meters_to_bill m WHERE m.billed = 'Y' AND m.tometerreadingid = r.reading_id AND m.meterno = r.meterno AND m.accountno = i.accountno)
+)
+SELECT cycle, date_trunc('month', dts)::DATE AS month, count(DISTINCT bill_id) AS bills, count(*) AS reads,
+       CAST(min(date_diff('day', reading_date::DATE, dts::DATE)) AS INTEGER) AS min_days, avg(date_diff('day', reading_date::DATE, dts::DATE)) AS mean_days,
+       CAST(max(date_diff('day', reading_date::DATE, dts::DATE)) AS INTEGER) AS max_days
+FROM pairs GROUP BY 1, 2
+"""

@@ -28,6 +28,7 @@ from gridmart.operators.dictionary import (
 from gridmart.operators.graph import connected_groups
 from gridmart.operators.merge import upsert, update_matched
 from gridmart.operators.rows import bounded_broadcast, keep_last
+from gridmart.plans.routes import current_routes
 from gridmart.sources.tables import SERVICE_FIELDS, read_table
 
 # Dictionaries and the snapshot field each grows from.
@@ -289,33 +290,16 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-ROUTE_FIELDS = ["meterno", "route_book", "route_seq"]
-
-
-def route_extract(rows: DataFrame) -> DataFrame:
-    """The meter route extract: per meter number of the latest snapshot, the
-    route book (map number) and sequence (line and pole) of its last row.
-
-    Rows lacking a book, sequence or meter number are dropped, as the route
-    update requires all three.
-    """
-    latest = rows.agg(F.max("snapshot_date").alias("d")).first()["d"]
-    r = rows.where(F.col("snapshot_date") == F.lit(latest)).select(
-        "meterno", F.col("mapno").alias("route_book"), F.col("line_and_pole").alias("route_seq"), "row_seq")
-    return r.dropna(subset=ROUTE_FIELDS)
-
-
 def route_assign(accounts: DataFrame, routes: DataFrame) -> DataFrame:
     """Set ``route_book`` and ``route_seq`` on every account whose meter is
-    in the extract; the extract's last row per meter wins, other accounts
+    in the route extract; its last complete row per meter wins, other accounts
     keep their routes (NULL when they never had one)."""
-    last = keep_last(routes, ["meterno"], ["row_seq"])
     target = accounts
     for c in ("route_book", "route_seq"):
         if c not in target.columns:
             target = target.withColumn(c, F.lit(None).cast("string"))
-    return update_matched(target, last, on={"meterno": "meterno"},
-                          columns={"route_book": "route_book", "route_seq": "route_seq"})
+    return update_matched(target, current_routes(routes), on={"meterno": "meterno"},
+                          columns={"route_book": "meter_book", "route_seq": "book_sequence"})
 
 
 # --------------------------------------------------------------------------
@@ -360,7 +344,6 @@ def service_snapshot_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_assign_job(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts after a sync of every snapshot, with routes from the latest
-    snapshot's meter extract."""
-    rows = _rows(spark, root)
-    return route_assign(sync_all(spark, rows).accounts, route_extract(rows))
+    """Accounts after a sync of every snapshot, with routes from the meter
+    route extract."""
+    return route_assign(sync_all(spark, _rows(spark, root)).accounts, read_table(spark, root, "meter_routes"))

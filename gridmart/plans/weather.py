@@ -283,6 +283,17 @@ def weather_refetch_conflicts(pages: DataFrame) -> DataFrame:
                     "first_fetched", "last_fetched"))
 
 
+def weather_station_coverage(pages: DataFrame) -> DataFrame:
+    """Per upper-cased station and month: days with a page, days fetched more than
+    once, and lines rejected over all fetches."""
+    key = [F.upper("station").alias("station"), F.trunc("page_date", "month").alias("month")]
+    days = pages.groupBy(*key, "page_date").agg(F.count("*").alias("_n"))
+    covered = days.groupBy("station", "month").agg(F.count("*").alias("days_with_page"), F.count(F.when(F.col("_n") > 1, 1)).alias("days_refetched"))
+    rejected = weather_rejects(pages).groupBy(*key).agg(F.count("*").alias("lines_rejected"))
+    return (covered.join(rejected, ["station", "month"], "left")
+            .select("station", "month", "days_with_page", "days_refetched", F.coalesce("lines_rejected", F.lit(0)).alias("lines_rejected")))
+
+
 def weather_daily_temperature(observations: DataFrame) -> DataFrame:
     """Per station and UTC day: readings, missing readings (-9999) and the
     minimum, maximum and mean of the others."""
@@ -353,6 +364,10 @@ def weather_refetch_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return weather_refetch_conflicts(_pages(spark, root))
 
 
+def weather_station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return weather_station_coverage(_pages(spark, root))
+
+
 def weather_daily_temperature_job(spark: SparkSession, root: str) -> DataFrame:
     return weather_daily_temperature(weather_load_job(spark, root))
 

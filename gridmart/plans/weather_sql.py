@@ -145,3 +145,10 @@ SELECT * FROM seed
 UNION ALL
 SELECT * FROM rows_ WHERE time > (SELECT max(time) FROM seed)
 """
+
+WEATHER_STATION_COVERAGE_SQL = "WITH " + _LINES + """,
+days AS (SELECT upper(station) AS station, date_trunc('month', page_date)::DATE AS month, page_date, count(*) AS n FROM weather_pages GROUP BY ALL),
+bad AS (SELECT upper(station) AS station, date_trunc('month', page_date)::DATE AS month, count(*) AS n FROM checked WHERE reason IS NOT NULL GROUP BY ALL)
+SELECT d.station, d.month, count(*) AS days_with_page, count(*) FILTER (WHERE d.n > 1) AS days_refetched, COALESCE(any_value(b.n), 0) AS lines_rejected
+FROM days d LEFT JOIN bad b USING (station, month) GROUP BY 1, 2
+"""

@@ -52,6 +52,17 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("body", _S)),
     "outage_polls": _schema(("poll_id", _L), ("polled_at", _TS), ("payload", _S)),
     "counter_captures": _schema(("host", _S), ("captured_at", _TS), ("capture", _S)),
+    # Contacts of accounts, meeting registrations, meter routes, landed files.
+    "account_contacts": _schema(
+        ("accountno", _L), ("memberno", _L), ("account_status", _S), ("contact_code", _S), ("contact_id", _L),
+        *[(f, _S) for f in ("last_name", "first_name", "middle_name", "attn", "street_no", "street_name",
+                            "street_type", "unit", "city", "state", "zip")],
+        ("meters", T.ArrayType(_schema(("meterno", _S), ("rate_code", _S)))),
+        ("attributes", T.ArrayType(_schema(("name", _S), ("value", _S))))),
+    "member_annual_meeting": _schema(("memberno", _L), ("dts", _NTZ), ("meetingyear", _I)),
+    "meter_routes": _schema(("row_seq", _L), ("meterno", _S), ("meter_book", _S), ("book_sequence", _S)),
+    "landing_files": _schema(("file_id", _L), ("pulled_at", _TS), ("name", _S), ("modified_at", _TS),
+                             ("size", _L), ("body", _S)),
 }
 
 

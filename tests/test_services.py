@@ -115,8 +115,9 @@ def test_route_assign_brute_force(spark):
     rows = read_table(spark, root, "service_rows")
     got = {r.accountno: (r.route_book, r.route_seq) for r in services.route_assign_job(spark, root).collect()}
     routes = {}
-    for r in sorted(services.route_extract(rows).collect(), key=lambda r: r.row_seq):
-        routes[r.meterno] = (r.route_book, r.route_seq)
+    for r in sorted(read_table(spark, root, "meter_routes").collect(), key=lambda r: r.row_seq):
+        if None not in (r.meterno, r.meter_book, r.book_sequence):
+            routes[r.meterno] = (r.meter_book, r.book_sequence)
     for a in services.sync_all(spark, rows).accounts.collect():
         assert got[a.accountno] == routes.get(a.meterno, (None, None))
 
