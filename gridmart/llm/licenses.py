@@ -20,7 +20,7 @@ from gridmart.llm.texts import read_table
 
 #: Phrases that name a licence by themselves.
 PHRASES = {
-    "the mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }

@@ -198,11 +198,26 @@ def test_licenses(spark):
         (4, "x Permission is hereby granted, free of charge, to any person obtaining a copy", "", 1),
         (5, "free license software", "", 1)], SCHEMA)
     got = by_id(licenses.find_licenses(df))
-    assert [(n.label, n.start, n.phrase) for n in got[1].notices] == [("mit", 1, True), ("apache-2", 4, True), ("cc-by-nc", 9, True)]
+    assert [(n.label, n.start, n.phrase) for n in got[1].notices] == [("mit", 0, True), ("apache-2", 4, True), ("cc-by-nc", 9, True)]
     assert [(n.label, n.start, n.phrase) for n in got[4].notices] == [("mit", 1, False)]
     assert [got[i].notices for i in (2, 3, 5)] == [[], [], []] and got[2].n_words == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_license_places_of_whole_tables(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    want = {}
+    for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect():
+        words = ALPHANUMERIC.findall(lower(r.text or ""))
+        found = [(i, label) for p, label in phrases.items() for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
+        starts = [i for i, _ in found]
+        want[r.doc_id] = (len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in found})))
+    rows = licenses.find_licenses_job(spark, root).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows} == want
+    assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in rows)
+
+
 def test_license_words_are_weighed_by_all_documents(spark):
     notice = "permission is hereby granted free of charge to any person obtaining a copy"
     texts = [notice.replace("to any", "for every"), *["Is this free of ads? Write to a person, any person"] * 30]
