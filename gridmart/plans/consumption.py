@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions.expressions import DECIMAL_TEXT
+from gridmart.functions.expressions import DECIMAL_TEXT, strip_text
 from gridmart.operators.merge import split_rejects
 from gridmart.operators.rows import bounded_broadcast, keep_last
+from gridmart.operators.sequence import fill_forward
 from gridmart.plans.billing import CODE_TABLE_MAX_ROWS
+from gridmart.plans.reports import MAILING_STATUSES
 from gridmart.plans.weather import weather_daily_temperature, weather_load_job
 from gridmart.sources.tables import read_table
 
@@ -158,6 +160,42 @@ def power_bills(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (good.select("file_id", "name", "modified_at", "days"), bad.select("file_id", "name", "modified_at", "reason"))
 
 
+def power_bill_corrections(files: DataFrame) -> DataFrame:
+    """Days on which a readable bill differs from the version before it, with the
+    figures of both; NULL where a version lacks the day.  The window holds the few
+    versions of one bill."""
+    versions = Window.partitionBy("name").orderBy("modified_at", "file_id")
+    pairs = power_bills(files)[0].withColumn("_before", F.lag("days").over(versions)).where("_before is not null")
+    all_days = F.array_union(F.transform("days", lambda d: d["day"]), F.transform("_before", lambda d: d["day"]))
+    of = lambda version, day: F.get(F.filter(version, lambda d: d["day"] == day), 0)
+    rows = pairs.select("file_id", "name", F.inline(F.transform(all_days, lambda day: F.struct(
+        day.alias("day"), of("_before", day).alias("b"), of("days", day).alias("a")))))
+    same = F.col("b.kwh").eqNullSafe(F.col("a.kwh")) & F.col("b.kw").eqNullSafe(F.col("a.kw"))
+    return rows.where(~same).select("file_id", "day", "name", F.col("b.kwh").alias("kwh_before"), F.col("a.kwh").alias("kwh_after"),
+                                    F.col("b.kw").alias("kw_before"), F.col("a.kw").alias("kw_after"))
+
+
+def closed_account_usage(periods: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Periods with usage whose account was closed when they began, by the latest
+    service snapshot until then that contains the account.
+
+    An account's status in a snapshot is that of its last row.  Snapshots and
+    periods of an account are put in one time order, in which each period takes
+    the status before it; an account with very many meters is sorted by months.
+    """
+    number = strip_text(F.col("accountno"))
+    plain = number.try_cast("long")
+    rows = snapshots.select(plain.alias("accountno"), number.alias("_text"), "snapshot_date", "row_seq", "acct_status").where(
+        F.col("_text") == F.col("accountno").cast("string"))
+    states = keep_last(rows.drop("_text"), ["accountno", "snapshot_date"], ["row_seq"]).select(
+        "accountno", F.col("snapshot_date").alias("opened"), F.lit(0).cast("long").alias("_id"), F.struct("snapshot_date", "acct_status").alias("_state"))
+    timed = periods.where("usage > 0").withColumn("_id", F.lit(1).cast("long")).unionByName(states, allowMissingColumns=True)
+    known = fill_forward(timed, ["accountno"], ["opened", "_id", "tometerreadingid"], F.trunc("opened", "month"), "_state", "_known")
+    status = F.col("_known.acct_status")
+    return known.where((F.col("_id") == 1) & (status != "") & ~status.isin(*MAILING_STATUSES)).select(
+        "tometerreadingid", *METER, "_known.snapshot_date", "_known.acct_status", F.col("opened").alias("from_day"), F.col("closed").alias("to_day"), "usage")
+
+
 def energy_balance_monthly(files: DataFrame, links: DataFrame, readings: DataFrame, energy: DataFrame) -> DataFrame:
     """Per calendar month the energy bought and sold and the loss in per cent.
 
@@ -211,6 +249,16 @@ def energy_balance_monthly_job(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "meter_reading"), _energy(spark, root))
 
 
+def power_bill_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    """All corrections that the supplier sent."""
+    return power_bill_corrections(read_table(spark, root, "landing_files"))
+
+
+def closed_account_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Usage of closed accounts over the whole history."""
+    return closed_account_usage(_billed_usage(spark, root), read_table(spark, root, "service_rows"))
+
+
 def power_bill_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined power bills with the reason."""
     return power_bills(read_table(spark, root, "landing_files"))[1]

@@ -92,7 +92,7 @@ SELECT month, COALESCE(b.kwh, 0) AS purchased_kwh, COALESCE(s.kwh, 0) AS sold_kw
 FROM bought b FULL JOIN sold s USING (month)
 """
 
-OUTAGE_SAIDI_MONTHLY_SQL = "WITH " + _POLLS + """,
+_SAIDI = "WITH " + _POLLS + """,
 docs AS (
   SELECT file_id, modified_at, from_json(j->'counties', '[{"id": "BIGINT", "name": "VARCHAR"}]') AS counties,
          from_json(j->'counts', '[{"name": "VARCHAR", "count": "BIGINT"}]') AS counts
@@ -109,13 +109,53 @@ served AS (
 ),
 last AS (SELECT poll_id, county AS name, arg_max(out, pos) AS out FROM areas GROUP BY ALL),
 each AS (
-  SELECT p.poll_id, date_trunc('month', p.polled_at)::DATE AS month, p.minutes, s.name, COALESCE(l.out, 0) AS out, s.served
+  SELECT p.poll_id, p.polled_at, p.minutes, s.name, COALESCE(l.out, 0) AS out, s.served
   FROM paired p JOIN served s USING (file_id) LEFT JOIN last l ON l.poll_id = p.poll_id AND l.name = s.name
-),
+)"""
+
+OUTAGE_SAIDI_MONTHLY_SQL = _SAIDI + """,
 rows_all AS (
-  SELECT month, name, out, minutes, served FROM each
-  UNION ALL SELECT month, NULL, sum(out), any_value(minutes), sum(served) FROM each GROUP BY poll_id, month
+  SELECT polled_at, name, out, minutes, served FROM each
+  UNION ALL SELECT polled_at, NULL, sum(out), any_value(minutes), sum(served) FROM each GROUP BY poll_id, polled_at
 )
-SELECT month, name, CAST(sum(out * minutes) AS DOUBLE) AS meter_minutes, CAST(sum(out * minutes / served) AS DOUBLE) AS saidi_minutes
+SELECT date_trunc('month', polled_at)::DATE AS month, name, CAST(sum(out * minutes) AS DOUBLE) AS meter_minutes, CAST(sum(out * minutes / served) AS DOUBLE) AS saidi_minutes
 FROM rows_all GROUP BY 1, 2
 """
+
+OUTAGE_MAJOR_EVENT_DAYS_SQL = _SAIDI + """,
+total AS (SELECT polled_at, sum(out) AS out, any_value(minutes) AS minutes, sum(served) AS served FROM each GROUP BY poll_id, polled_at),
+daily AS (SELECT CAST(polled_at AS DATE) AS day, CAST(sum(out * minutes / served) AS DOUBLE) AS saidi_minutes FROM total GROUP BY 1),
+years AS (
+  SELECT y.year, exp(avg(ln(d.saidi_minutes)) + 2.5 * stddev_samp(ln(d.saidi_minutes))) AS threshold
+  FROM (SELECT DISTINCT year(day) AS year FROM daily) y JOIN daily d ON d.saidi_minutes > 0 AND year(d.day) BETWEEN y.year - 5 AND y.year - 1
+  GROUP BY 1 HAVING count(*) > 1
+)
+SELECT day, saidi_minutes, threshold, saidi_minutes > threshold AS major_event FROM daily LEFT JOIN years ON year = year(day)
+"""
+
+POWER_BILL_CORRECTIONS_SQL = "WITH " + _BILLS.lstrip() + """,
+numbered AS (SELECT file_id, name, dense_rank() OVER (PARTITION BY name ORDER BY modified_at, file_id) AS v, d FROM readable),
+days AS (SELECT file_id, name, v, CAST(x[1:10] AS DATE) AS day, CAST(string_split(x, ',')[2] AS DOUBLE) AS kwh, CAST(string_split(x, ',')[3] AS DOUBLE) AS kw
+         FROM (SELECT file_id, name, v, unnest(d) AS x FROM numbered)),
+later AS (SELECT file_id, name, v FROM numbered WHERE v > 1)
+SELECT l.file_id, k.day, l.name, b.kwh AS kwh_before, a.kwh AS kwh_after, b.kw AS kw_before, a.kw AS kw_after
+FROM later l JOIN (SELECT DISTINCT name, v, day FROM days UNION SELECT name, v + 1, day FROM days) k ON k.name = l.name AND k.v = l.v
+LEFT JOIN days b ON b.name = l.name AND b.v = l.v - 1 AND b.day = k.day
+LEFT JOIN days a ON a.name = l.name AND a.v = l.v AND a.day = k.day
+WHERE a.kwh IS DISTINCT FROM b.kwh OR a.kw IS DISTINCT FROM b.kw
+"""
+
+CLOSED_ACCOUNT_USAGE_SQL = "WITH " + _USAGE + """,
+states AS (
+  SELECT accountno, snapshot_date, arg_max_null(acct_status, row_seq) AS acct_status
+  FROM (SELECT TRY_CAST(n AS BIGINT) AS accountno, n, snapshot_date, row_seq, acct_status
+        FROM (SELECT *, regexp_replace(s.accountno, '^\\s+|\\s+$', '', 'g') AS n FROM service_rows s))
+  WHERE CAST(accountno AS VARCHAR) = n GROUP BY 1, 2
+),
+found AS (
+  SELECT p.tometerreadingid, p.accountno, p.meterno, p.opened, p.closed, p.usage, max(s.snapshot_date) AS snapshot_date
+  FROM periods p JOIN states s ON s.accountno = p.accountno AND s.snapshot_date <= p.opened WHERE p.usage > 0 GROUP BY ALL
+)
+SELECT f.tometerreadingid, f.accountno, f.meterno, f.snapshot_date, s.acct_status, f.opened AS from_day, f.closed AS to_day, f.usage
+FROM found f JOIN states s USING (accountno, snapshot_date) WHERE s.acct_status NOT IN ('', 'Active', 'Active Not Billed', 'Not Final')
+"""

@@ -24,6 +24,8 @@ from gridmart.sources.tables import read_table, spread
 SETTINGS_PREFIX = "outage-settings"
 # Documents sent to all tasks at most; beyond that they are joined.
 SETTINGS_MAX_ROWS = 10_000
+# Years before that set the threshold of major event days.
+THRESHOLD_YEARS = 5
 
 
 def outage_settings(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,14 +87,10 @@ def with_settings(polls: DataFrame, settings: DataFrame) -> DataFrame:
             .select(*polls.columns, "counties"))
 
 
-def outage_saidi_monthly(polls: DataFrame, files: DataFrame) -> DataFrame:
-    """Per UTC month and county, and with a NULL ``name`` in total: meter-minutes
-    out, and outage minutes per meter served (SAIDI).
-
-    A poll holds until the next well-formed one.  Its counties and the meters
-    they serve are those of the settings in force; the total divides the sum of
-    meters out by the sum of meters served.
-    """
+def outages_by_settings(polls: DataFrame, files: DataFrame) -> DataFrame:
+    """Per well-formed poll and county in force, and with a NULL ``name`` for all
+    of them together: ``out`` and ``served`` meters and the ``minutes`` until the
+    next poll.  The total sums meters out and meters served."""
     rows = with_settings(polls_until_next(polls), outage_settings(files)[0])
 
     def out(name: Column) -> Column:
@@ -100,14 +98,41 @@ def outage_saidi_monthly(polls: DataFrame, files: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at(hits, F.lit(-1))["Count"].cast("bigint"), F.lit(0))
 
     counted = F.transform("counties", lambda c: F.struct(c["name"].alias("name"), out(c["name"]).alias("out"), c["served"].alias("served")))
-    rows = rows.select(F.trunc("polled_at", "month").alias("month"), "minutes", counted.alias("c"))
+    rows = rows.select("polled_at", "minutes", counted.alias("c"))
     total = F.struct(F.lit(None).cast("string").alias("name"),
                      F.aggregate("c", F.lit(0).cast("long"), lambda n, x: n + x["out"]).alias("out"),
                      F.aggregate("c", F.lit(0).cast("long"), lambda n, x: n + x["served"]).alias("served"))
-    return (rows.select("month", "minutes", F.inline(F.concat(F.array(total), "c")))
-            .groupBy("month", "name")
-            .agg(F.sum(F.col("out") * F.col("minutes")).alias("meter_minutes"),
-                 F.sum(F.col("out") * F.col("minutes") / F.col("served")).alias("saidi_minutes")))
+    return rows.select("polled_at", "minutes", F.inline(F.concat(F.array(total), "c")))
+
+
+def _saidi() -> Column:
+    return F.sum(F.col("out") * F.col("minutes") / F.col("served")).alias("saidi_minutes")
+
+
+def outage_saidi_monthly(polls: DataFrame, files: DataFrame) -> DataFrame:
+    """Per UTC month and county, and with a NULL ``name`` in total: meter-minutes
+    out, and outage minutes per meter served (SAIDI)."""
+    return (outages_by_settings(polls, files).groupBy(F.trunc("polled_at", "month").alias("month"), "name")
+            .agg(F.sum(F.col("out") * F.col("minutes")).alias("meter_minutes"), _saidi()))
+
+
+def outage_major_event_days(polls: DataFrame, files: DataFrame) -> DataFrame:
+    """Per UTC day its outage minutes per meter served, and whether these exceed
+    the year's threshold for major events.
+
+    The threshold is ``exp(a + 2.5 b)``, with mean and standard deviation of the
+    logarithms over the days with outages in the five years before.  With fewer
+    than two such days there is none, and ``major_event`` is NULL.
+    """
+    days = (outages_by_settings(polls, files).where("name is null").groupBy(F.to_date("polled_at").alias("day"))
+            .agg(_saidi()).withColumn("year", F.year("day")))
+    after = F.explode(F.transform(F.sequence(F.lit(1), F.lit(THRESHOLD_YEARS)), lambda n: F.col("year") + n))
+    log = F.log("saidi_minutes")
+    thresholds = (days.where("saidi_minutes > 0").select("saidi_minutes", after.alias("year")).groupBy("year")
+                  .agg(F.exp(F.avg(log) + 2.5 * F.stddev_samp(log)).alias("threshold"), F.count("*").alias("_n"))
+                  .where("_n > 1").drop("_n"))
+    return (days.join(thresholds, "year", "left")
+            .select("day", "saidi_minutes", "threshold", (F.col("saidi_minutes") > F.col("threshold")).alias("major_event")))
 
 
 def outage_saidi_monthly_job(spark: SparkSession, root: str) -> DataFrame:
@@ -118,3 +143,8 @@ def outage_saidi_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 def outage_settings_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined settings documents with the reason."""
     return outage_settings(read_table(spark, root, "landing_files"))[1]
+
+
+def outage_major_event_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Major event days over the whole history of polls."""
+    return outage_major_event_days(spread(read_table(spark, root, "outage_polls")), read_table(spark, root, "landing_files"))

@@ -15,6 +15,9 @@ CASES = [
     (consumption.meter_weather_response_job, consumption_sql.METER_WEATHER_RESPONSE_SQL),
     (consumption.energy_balance_monthly_job, consumption_sql.ENERGY_BALANCE_MONTHLY_SQL),
     (reliability.outage_saidi_monthly_job, consumption_sql.OUTAGE_SAIDI_MONTHLY_SQL),
+    (reliability.outage_major_event_days_job, consumption_sql.OUTAGE_MAJOR_EVENT_DAYS_SQL),
+    (consumption.power_bill_corrections_job, consumption_sql.POWER_BILL_CORRECTIONS_SQL),
+    (consumption.closed_account_usage_job, consumption_sql.CLOSED_ACCOUNT_USAGE_SQL),
     (members.duplicate_contacts_job, members_sql.DUPLICATE_CONTACTS_SQL),
     (members.meeting_turnout_job, members_sql.MEETING_TURNOUT_SQL),
     (routes.overdue_meter_reads_job, members_sql.OVERDUE_METER_READS_SQL),
