@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridmart.operators.rows import bounded_broadcast
 from gridmart.session import cut_lineage
 
 DICTIONARY_SCHEMA = T.StructType([
@@ -101,12 +102,22 @@ def labels_first_seen(rows: DataFrame, fields: dict[str, str], order: Sequence[s
     return long.groupBy("dictionary", "label").agg(F.min("_o").alias("first"))
 
 
+# Labels sent to all tasks at most: about 50 MB.
+BROADCAST_LABELS = 500_000
+
+
+def sized_dictionaries(dims: DataFrame) -> DataFrame:
+    """``dims`` materialised, and marked for a broadcast if they are small."""
+    return bounded_broadcast(cut_lineage(dims), BROADCAST_LABELS)
+
+
 def encode(df: DataFrame, dims: DataFrame, dictionary: str, column: str, alias: str,
            empty_is_zero: bool) -> DataFrame:
     """Replace ``column`` by its id in ``dictionary`` as ``alias``.
 
-    With ``empty_is_zero`` '' and NULL encode as 0.  The dictionary side is
-    left to AQE: it becomes a broadcast once its measured size is small.
+    With ``empty_is_zero`` '' and NULL encode as 0.  Pass ``dims`` through
+    :func:`sized_dictionaries` first, so that rows with a frequent label aren't
+    shuffled to one task.
     """
     d = dims.where(F.col("dictionary") == dictionary).select(
         F.col("label").alias(f"_l_{alias}"), F.col("id").alias(f"_id_{alias}"))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from gridmart.functions.expressions import csv_quote, zip_split
 from gridmart.operators.dictionary import (
-    DICTIONARY_SCHEMA, encode, extend_dictionaries, labels_first_seen)
+    DICTIONARY_SCHEMA, encode, extend_dictionaries, labels_first_seen, sized_dictionaries)
 from gridmart.operators.graph import connected_groups
 from gridmart.operators.merge import upsert, update_matched
 from gridmart.operators.rows import bounded_broadcast, keep_last
@@ -125,6 +125,7 @@ def service_sync(accounts: DataFrame, locations: DataFrame, dictionaries: DataFr
     if latest is None:
         latest = rows.agg(F.max("snapshot_date").alias("d")).first()["d"]
     dims, added = grow_dictionaries(dictionaries, rows)
+    dims = sized_dictionaries(dims)
     acc = account_rows(rows, dims)
     acc = acc.withColumn("status", F.when(F.col("_snap") == F.lit(latest), F.col("status"))
                          .otherwise(F.lit(ABSENT_STATUS).cast("long"))).drop("_snap")

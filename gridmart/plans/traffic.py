@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.expressions import snapshot_label
 from gridmart.operators.sequence import counter_delta, neighbour
+from gridmart.sources.document_files import write_documents
 from gridmart.sources.tables import read_table, spread
 
 # Header lines start with this text; rule lines hold the accepting target.
@@ -121,6 +122,18 @@ def traffic_counter_lines(captures: DataFrame) -> DataFrame:
     return t.select("host", "captured_at", F.array_join(F.concat(head, pair_fields), ",").alias("line"))
 
 
+def write_counter_files(captures: DataFrame, path: str) -> None:
+    """Write the counter lines of each host and UTC day as one file,
+    ``<host>_<yyyy-MM-dd>.csv``, in time order.  A host has a few hundred captures
+    a day; repeated captures give one line."""
+    lines = traffic_counter_lines(captures).distinct()
+    days = lines.groupBy("host", F.to_date("captured_at").alias("day")).agg(
+        F.array_sort(F.collect_list(F.struct("captured_at", "line"))).alias("lines"))
+    name = F.concat(F.regexp_replace("host", r"[^A-Za-z0-9.-]", "-"), F.lit("_"), F.col("day").cast("string"), F.lit(".csv"))
+    text = F.concat(F.array_join(F.transform("lines", lambda x: x["line"]), "\n"), F.lit("\n"))
+    write_documents(days.select(name.alias("name"), text.alias("document")), path)
+
+
 def _rates(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, one row per consecutive pair of distinct capture times with
     reset-aware packet and byte growth per second (NULL within one second)."""

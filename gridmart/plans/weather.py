@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from gridmart.functions.expressions import (
     DECIMAL_TEXT, feed_key, sentinel_to_double, strip_text)
 from gridmart.operators.dictionary import (
-    DICTIONARY_SCHEMA, encode, extend_dictionaries, labels_first_seen)
+    DICTIONARY_SCHEMA, encode, extend_dictionaries, labels_first_seen, sized_dictionaries)
 from gridmart.operators.merge import high_water_append
 from gridmart.operators.rows import keep_first
 from gridmart.session import cut_lineage
@@ -187,6 +187,7 @@ def weather_load(prior: DataFrame, dictionaries: DataFrame, pages: DataFrame) ->
     labels = labels_first_seen(fresh, {name: f"_l_{name}" for name, _, _ in DICTIONARIES},
                                PROCESSING_ORDER, skip_empty=False)
     new_dims, added_labels = extend_dictionaries(dictionaries, labels)
+    new_dims = sized_dictionaries(new_dims)
     coded = fresh
     for name, _, idc in DICTIONARIES:
         coded = encode(coded, new_dims, name, f"_l_{name}", idc, empty_is_zero=False)

@@ -84,3 +84,38 @@ def test_landed_page_stream_matches_batch(spark, scratch):
     assert got.count() == want.observations.count() > 0
     assert got.exceptAll(want.observations).isEmpty()
     assert got.where(F.col("station").isNull()).isEmpty()
+
+
+def test_one_file_per_document(spark, scratch):
+    from gridmart.plans import outages
+    from gridmart.sources.tables import read_table
+    from tests.conftest import data_root
+
+    root = data_root("odd")
+    polls, captures = read_table(spark, root, "outage_polls"), read_table(spark, root, "counter_captures")
+    want = {f"outages_{r.poll_id}.xml": r.xml for r in outages.outage_summary_xml(polls).collect()}
+    for _ in range(2):  # a second run replaces the files
+        outages.write_outage_documents(polls, os.path.join(scratch, "xml"))
+        names = os.listdir(os.path.join(scratch, "xml"))
+        assert {n for n in names if not n.endswith(".crc")} == {*want, "_SUCCESS"}
+    for name, text in list(want.items())[:50]:
+        with open(os.path.join(scratch, "xml", name)) as fh:
+            assert fh.read() == text
+
+    folder = os.path.join(scratch, "lines")
+    traffic.write_counter_files(captures, folder)
+    written = []
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as fh:
+            written += fh.read().splitlines()
+    assert sorted(written) == sorted(r.line for r in traffic.traffic_counter_lines(captures).distinct().collect())
+
+
+def test_unsafe_document_names_are_refused(spark, scratch):
+    import pytest
+
+    from gridmart.sources.document_files import write_documents
+
+    for name in ("../up.txt", "_SUCCESS", ""):
+        with pytest.raises(Exception, match="not a file name"):
+            write_documents(spark.createDataFrame([(name, "made-up text")], "name string, document string"), scratch)

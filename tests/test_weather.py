@@ -137,3 +137,25 @@ def test_station_day_reports_each_line(spark):
     lines.clear()
     weather.weather_station_day(prior, full.dictionaries, pages, station, day, lines.append)
     assert any(line.startswith("Adding ") for line in lines)
+
+
+def test_stream_temperature_copy_restart(spark, scratch):
+    """Observation files landing over two runs: rows at or below the newest time
+    copied before are dropped, others appear once."""
+    def land(name, hours):
+        rows = [("QAAA", dt.datetime(2016, 1, 1, h, tzinfo=dt.timezone.utc), float(h)) for h in hours]
+        table = spark.createDataFrame(rows, "station string, measurement_time timestamp, temperature double")
+        missing = [c for c in weather.OBSERVATION_SCHEMA if c.name not in table.columns]
+        (table.withColumns({c.name: F.lit(None).cast(c.dataType) for c in missing}).select(*weather.OBSERVATION_COLUMNS)
+         .coalesce(1).write.parquet(os.path.join(scratch, "landing", name)))
+
+    def run():
+        src = file_stream(spark, os.path.join(scratch, "landing", "*"), weather.OBSERVATION_SCHEMA, "*.parquet", files_per_batch=1)
+        streams.stream_temperature_copy(src, "QAAA", os.path.join(scratch, "target"), os.path.join(scratch, "ckpt"))
+        return sorted(r.temp_f for r in read_sink(spark, os.path.join(scratch, "target"), weather.TEMPERATURE_SCHEMA).collect())
+
+    land("a", [3, 5, 5])
+    assert run() == [3, 5]
+    land("b", [4, 5, 7])
+    assert run() == [3, 5, 7]
+    assert run() == [3, 5, 7]
