@@ -24,6 +24,7 @@ from gridmart.operators.graph import chain_summary
 from gridmart.operators.merge import insert_if_absent, split_rejects, update_matched
 from gridmart.operators.dictionary import dense_sequence
 from gridmart.operators.rows import bounded_broadcast, top_k
+from gridmart.session import cut_lineage
 from gridmart.sources.tables import read_table
 from gridmart.sources.versions import read_version, write_version
 
@@ -242,7 +243,8 @@ def _audit(candidates: DataFrame, added: DataFrame) -> DataFrame:
             .where(F.col("rows") > 0))
 
 
-def billing_load(prior: DataFrame, t: BillingTables, bills_since=None, demand_since=None) -> BillingLoad:
+def billing_load(prior: DataFrame, t: BillingTables, bills_since=None, demand_since=None,
+                 store_candidates: bool = False) -> BillingLoad:
     """One billing load onto ``prior``.
 
     With ``bills_since`` set, bill candidates from then on add unseen keys
@@ -250,6 +252,7 @@ def billing_load(prior: DataFrame, t: BillingTables, bills_since=None, demand_si
     cycle, days and amount; NULL keys or reading days are rejected).  With
     ``demand_since`` set, daily billed demand from then on is written onto
     the table.  Prior rows never change except ``billed_demand``.
+    ``store_candidates`` joins the extracts once for table, rejects and audit.
     """
     table = prior.select(*USAGE_SCHEMA.fieldNames())
     spark = prior.sparkSession
@@ -258,6 +261,8 @@ def billing_load(prior: DataFrame, t: BillingTables, bills_since=None, demand_si
     audit = spark.createDataFrame([], "billing_date date, action string, rows bigint")
     if bills_since is not None:
         cands = billing_candidates(t, bills_since)
+        if store_candidates:
+            cands = cut_lineage(cands)
         good, bad = split_rejects(cands, _reject_reason())
         rejects = bad.select("account_number", "billing_date", "reading_date", "reason")
         rows = good.select(
@@ -274,7 +279,8 @@ def billing_load(prior: DataFrame, t: BillingTables, bills_since=None, demand_si
     return BillingLoad(table=table, rejects=rejects, audit=audit)
 
 
-def billing_load_preset(preset: str, prior: DataFrame, t: BillingTables, as_of: dt.date) -> BillingLoad:
+def billing_load_preset(preset: str, prior: DataFrame, t: BillingTables, as_of: dt.date,
+                        store_candidates: bool = False) -> BillingLoad:
     """The operational run presets.
 
     ``daily`` and ``month`` load bills and demand over 3 and 32 days;
@@ -283,12 +289,12 @@ def billing_load_preset(preset: str, prior: DataFrame, t: BillingTables, as_of:
     """
     daily = lookback_start(as_of, DAILY_LOOKBACK_DAYS)
     if preset == "daily":
-        return billing_load(prior, t, daily, daily)
+        return billing_load(prior, t, daily, daily, store_candidates)
     if preset == "month":
         month = lookback_start(as_of, MONTH_LOOKBACK_DAYS)
-        return billing_load(prior, t, month, month)
+        return billing_load(prior, t, month, month, store_candidates)
     if preset == "accounts_only":
-        return billing_load(prior, t, daily, None)
+        return billing_load(prior, t, daily, None, store_candidates)
     if preset == "demand_only":
         return billing_load(prior, t, None, daily)
     if preset == "backfill":
@@ -320,7 +326,7 @@ def run_billing_load(spark: SparkSession, root: str, table_root: str, preset: st
     """
     usage_root = f"{table_root.rstrip('/')}/usage"
     prior = read_version(spark, usage_root, USAGE_SCHEMA)
-    load = billing_load_preset(preset, prior, read_billing_tables(spark, root), as_of)
+    load = billing_load_preset(preset, prior, read_billing_tables(spark, root), as_of, store_candidates=True)
     version = write_version(load.table, usage_root)
     load.rejects.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/rejects/version={version}")
     load.audit.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/audit/version={version}")
@@ -476,6 +482,46 @@ def meter_reading_chains(meters_to_bill: DataFrame) -> DataFrame:
     return chain_summary(edges).withColumnRenamed("group", "meterno")
 
 
+# Matches that an invoice line needs to reach the usage table, in order.
+LOSS_POINTS = ("read", "link", "register", "usage", "opening")
+
+
+def billing_reconciliation(t: BillingTables, since) -> DataFrame:
+    """Per account and billing day whose invoiced sum differs from the amount that
+    a load of bills since then leaves in the usage table: both amounts and the
+    ``cause``.
+
+    The cause is ``amount`` if the table has the day.  Otherwise it is the first of
+    :data:`LOSS_POINTS` that none of the day's lines reaches.  Only the lines of
+    missing days are followed through the joins.
+    """
+    bills = t.billing_summary.where(F.col("dts") >= _since(since)).select(F.col("bill_id").alias("key"), calendar_day(F.col("dts")).alias("billing_date"))
+    key = ["accountno", "billing_date"]
+    lines = t.invoice_master.select("accountno", "invoiceno", "key", "amount").join(bills, "key")
+    loaded = billing_load(empty_usage(t.invoice_master.sparkSession), t, since).table.select(
+        F.col("account_number").alias("accountno"), "billing_date", F.col("billed_amount").alias("loaded"), F.lit(True).alias("_has"))
+    sums = lines.groupBy(*key).agg(F.sum("amount").cast("decimal(28,2)").alias("invoiced")).join(loaded, key, "left")
+    open_days = cut_lineage(sums.where(F.col("_has").isNull() | ~F.col("invoiced").eqNullSafe(F.col("loaded"))))
+
+    lost = lines.join(open_days.where("_has is null").select(*key), key, "left_semi").select(*key, "invoiceno").distinct()
+    reads = t.meter_reading.where("billed = 'Y'").select(F.col("bill_id").alias("invoiceno"), "reading_id", "meterno", "rate_code")
+    links = t.meters_to_bill.where("billed = 'Y'").select("accountno", "meterno", F.col("tometerreadingid").alias("reading_id"),
+                                                          F.col("frommeterreadingid").alias("_opening"))
+    types = t.rate_item_types.where(F.col("class_name") != DEMAND_CLASS).select("rate_item_type_id", "type")
+    registers = t.meter_reading_detail.join(bounded_broadcast(types, CODE_TABLE_MAX_ROWS), "rate_item_type_id").select(
+        "reading_id", F.col("meter_reading_detail_id").alias("_register"), "type")
+    usage = t.meter_reading_usage.select(F.col("meter_reading_detail_id_to").alias("_register"), F.lit(True).alias("_usage")).distinct()
+    opening = t.account_usage.select(F.col("reading_id").alias("_opening"), "rate_code", "type", F.lit(True).alias("_opened")).distinct()
+    followed = (lost.join(reads, "invoiceno", "left").join(links, ["accountno", "meterno", "reading_id"], "left")
+                .join(registers, "reading_id", "left").join(usage, "_register", "left").join(opening, ["_opening", "rate_code", "type"], "left"))
+    reached = F.lit(0)
+    for step in ("_opened", "_usage", "_register", "_opening", "reading_id"):
+        reached = F.when(F.col(step).isNotNull(), reached + 1).otherwise(0)
+    points = F.array(*map(F.lit, LOSS_POINTS))
+    causes = followed.groupBy(*key).agg(F.get(points, F.max(reached)).alias("_cause"))
+    return open_days.join(causes, key, "left").select(*key, "invoiced", "loaded", F.when(F.col("_has"), "amount").otherwise(F.col("_cause")).alias("cause"))
+
+
 def billing_cycle_lag(t: BillingTables) -> DataFrame:
     """Per billing cycle and month of the bill run: bills, billed closing reads
     and the days from read to bill.  A bill and a read make one pair, however many
@@ -605,3 +651,11 @@ def rate_change_drops_job(spark: SparkSession, root: str) -> DataFrame:
 
 def billing_cycle_lag_job(spark: SparkSession, root: str) -> DataFrame:
     return billing_cycle_lag(read_billing_tables(spark, root))
+
+
+# Invoices from here on are reconciled.
+RECONCILED_SINCE = dt.datetime(2015, 1, 1)
+
+
+def billing_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return billing_reconciliation(read_billing_tables(spark, root), RECONCILED_SINCE)

@@ -256,3 +256,25 @@ SELECT cycle, date_trunc('month', dts)::DATE AS month, count(DISTINCT bill_id) A
        CAST(max(date_diff('day', reading_date::DATE, dts::DATE)) AS INTEGER) AS max_days
 FROM pairs GROUP BY 1, 2
 """
+
+# Each match is tested for the whole day with the matches before it.
+BILLING_RECONCILIATION_SQL = "WITH " + _CANDIDATES.format(tag="x", since="2015-01-01 00:00:00") + "," + _LOADED.format(tag="x") + """,
+i AS (SELECT i.accountno, CAST(b.dts AS DATE) AS billing_date, i.invoiceno, i.amount
+      FROM invoice_master i JOIN billing_summary b ON b.bill_id = i.key WHERE b.dts >= TIMESTAMP '2015-01-01'),
+sums AS (SELECT accountno, billing_date, CAST(sum(amount) AS DECIMAL(28,2)) AS invoiced FROM i GROUP BY 1, 2),
+r AS (SELECT i.accountno, i.billing_date, r.* FROM i JOIN meter_reading r ON r.bill_id = i.invoiceno AND r.billed = 'Y'),
+t AS (SELECT r.*, t.frommeterreadingid FROM r JOIN meters_to_bill t ON t.accountno = r.accountno AND t.meterno = r.meterno
+      AND t.tometerreadingid = r.reading_id AND t.billed = 'Y'),
+d AS (SELECT t.*, d.meter_reading_detail_id, x.type FROM t JOIN meter_reading_detail d ON d.reading_id = t.reading_id
+      JOIN rate_item_types x ON x.rate_item_type_id = d.rate_item_type_id AND x.class_name <> 'KW'),
+u AS (SELECT d.* FROM d JOIN meter_reading_usage u ON u.meter_reading_detail_id_to = d.meter_reading_detail_id)
+SELECT s.accountno, s.billing_date, s.invoiced, l.billed_amount AS loaded,
+  CASE WHEN l.account_number IS NOT NULL THEN 'amount'
+       WHEN NOT EXISTS (FROM r WHERE r.accountno = s.accountno AND r.billing_date = s.billing_date) THEN 'read'
+       WHEN NOT EXISTS (FROM t WHERE t.accountno = s.accountno AND t.billing_date = s.billing_date) THEN 'link'
+       WHEN NOT EXISTS (FROM d WHERE d.accountno = s.accountno AND d.billing_date = s.billing_date) THEN 'register'
+       WHEN NOT EXISTS (FROM u WHERE u.accountno = s.accountno AND u.billing_date = s.billing_date) THEN 'usage'
+       ELSE 'opening' END AS cause
+FROM sums s LEFT JOIN loaded_x l ON l.account_number = s.accountno AND l.billing_date = s.billing_date
+WHERE l.account_number IS NULL OR s.invoiced IS DISTINCT FROM l.billed_amount
+"""

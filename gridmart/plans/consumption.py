@@ -19,7 +19,7 @@ from gridmart.operators.rows import bounded_broadcast, keep_last
 from gridmart.operators.sequence import fill_forward
 from gridmart.plans.billing import CODE_TABLE_MAX_ROWS
 from gridmart.plans.reports import MAILING_STATUSES
-from gridmart.plans.weather import weather_daily_temperature, weather_load_job
+from gridmart.plans.weather import loaded_temperatures, weather_daily_temperature
 from gridmart.sources.tables import read_table
 
 # Register types that measure energy: total, on-peak and off-peak.
@@ -239,7 +239,7 @@ def usage_exceptions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_weather_response_job(spark: SparkSession, root: str) -> DataFrame:
     """The weather response of every meter, by one station's temperatures."""
-    days = weather_daily_temperature(weather_load_job(spark, root).where(F.col("station") == WEATHER_STATION))
+    days = weather_daily_temperature(loaded_temperatures(read_table(spark, root, "weather_pages"), WEATHER_STATION))
     return meter_weather_response(_billed_usage(spark, root), days)
 
 

@@ -162,6 +162,16 @@ class WeatherLoad:
     loaded_lines: DataFrame
 
 
+def loaded_temperatures(pages: DataFrame, station: str | None = None) -> DataFrame:
+    """``station``, ``measurement_time`` and ``temperature`` as a load of ``pages``
+    into empty tables leaves them, without its dictionaries; of one upper-cased
+    ``station`` only, if given, whose pages alone are then parsed."""
+    if station is not None:
+        pages = pages.where(F.upper("station") == station)
+    lines = good_lines(pages).select(*OBSERVATION_KEY, "temperature", *[c for c in PROCESSING_ORDER if c not in OBSERVATION_KEY])
+    return keep_first(lines, OBSERVATION_KEY, PROCESSING_ORDER).select(*OBSERVATION_KEY, "temperature")
+
+
 def empty_observations(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], OBSERVATION_SCHEMA)
 
@@ -370,7 +380,7 @@ def weather_station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_daily_temperature_job(spark: SparkSession, root: str) -> DataFrame:
-    return weather_daily_temperature(weather_load_job(spark, root))
+    return weather_daily_temperature(loaded_temperatures(_pages(spark, root)))
 
 
 def replication_station(pages: DataFrame) -> str:
@@ -379,11 +389,12 @@ def replication_station(pages: DataFrame) -> str:
 
 
 def temperature_replicate_job(spark: SparkSession, root: str) -> DataFrame:
-    pages, load = full_load(spark, root)
+    pages = _pages(spark, root)
     station = replication_station(pages)
-    seed = temperature_rows(load.observations, station).where(
+    observations = cut_lineage(loaded_temperatures(pages, station))
+    seed = temperature_rows(observations, station).where(
         F.col("time") < F.lit(REPLICATION_SEED_BEFORE).cast("timestamp"))
-    return temperature_replicate(seed, load.observations, station)[0]
+    return temperature_replicate(seed, observations, station)[0]
 
 
 def latest_station_day(pages: DataFrame) -> tuple[str, dt.date]:

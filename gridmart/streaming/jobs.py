@@ -221,11 +221,14 @@ def stream_traffic_counters_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def stream_weather_load_tables(spark: SparkSession, root: str) -> tuple[str, DataFrame, DataFrame]:
-    """Stream the pages under ``root`` into fresh tables; returns the tables'
-    folder, the observations and the dictionaries."""
+def stream_weather_load_tables(spark: SparkSession, root: str, station: str | None = None) -> tuple[str, DataFrame, DataFrame]:
+    """Stream the pages under ``root``, or those of one upper-cased ``station``,
+    into fresh tables; returns the tables' folder, the observations and the
+    dictionaries."""
     base = scratch_path(spark, "stream-weather-load")
     src = file_stream(spark, root, SCHEMAS["weather_pages"], "weather_pages.parquet")
+    if station is not None:
+        src = src.where(F.upper("station") == station)
     stream_weather_load(src, f"{base}/tables", f"{base}/checkpoint")
     obs = read_sink(spark, f"{base}/tables/observations", weather.OBSERVATION_SCHEMA)
     dims = read_sink(spark, f"{base}/tables/dictionaries", DICTIONARY_SCHEMA)
@@ -239,9 +242,9 @@ def stream_weather_load_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_temperature_copy_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream-load the weather pages, then copy the first station's
     temperatures continuously from the observation files the load wrote."""
-    base, _, _ = stream_weather_load_tables(spark, root)
     station = weather.replication_station(spark.read.schema(SCHEMAS["weather_pages"]).parquet(
         f"{root.rstrip('/')}/weather_pages.parquet"))
+    base, _, _ = stream_weather_load_tables(spark, root, station)
     src = file_stream(spark, f"{base}/tables/observations", weather.OBSERVATION_SCHEMA, "*.parquet")
     stream_temperature_copy(src, station, f"{base}/temperatures", f"{base}/temperature-checkpoint")
     return read_sink(spark, f"{base}/temperatures", weather.TEMPERATURE_SCHEMA)

@@ -22,6 +22,7 @@ CASES = [
     (members.meeting_turnout_job, members_sql.MEETING_TURNOUT_SQL),
     (routes.overdue_meter_reads_job, members_sql.OVERDUE_METER_READS_SQL),
     (weather.weather_station_coverage_job, weather_sql.WEATHER_STATION_COVERAGE_SQL),
+    (billing.billing_reconciliation_job, billing_sql.BILLING_RECONCILIATION_SQL),
     (billing.billing_cycle_lag_job, billing_sql.BILLING_CYCLE_LAG_SQL),
 ]
 
