@@ -39,17 +39,23 @@ PATTERNS = {
 BASE = ("email", "ip", "card", "phone")
 CONTEXT = "(?i)(?:password|passwd|token|secret|api.?key|credential)[^\\n]{0,12}$"
 CONTEXT_CHARACTERS = 30
+CLOUD_KEY = "^(?:AKIA|ASIA)[A-Z0-9]{16}$"
 MIN_SCORE = 0.5
 
 
-def _starts(gaps: Column, values: Column) -> Column:
-    """Where each match begins, from the texts between the matches."""
-    step = lambda acc, x: F.struct(
-        (acc.at + F.length(x.gaps) + F.coalesce(F.length(x["values"]), F.lit(0))).alias("at"),
-        F.concat(acc.starts, F.array(acc.at + F.length(x.gaps))).alias("starts"))
-    return F.aggregate(F.arrays_zip(gaps.alias("gaps"), values.alias("values")),
-                       F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), step,
-                       lambda acc: acc.starts)
+def _matches(kind: str, gaps: Column, values: Column) -> Column:
+    """The ``values`` of a kind that pass its test, with their ``start``, which
+    follows from the texts between the matches.  Only these are gathered, so a text
+    full of other matches takes linear time."""
+    def step(acc, x):
+        start, value = acc.at + F.length(x.gaps), x["values"]
+        taken = F.lit(1) if kind == "iban" else F.length(value)
+        match = F.array(F.struct(start.alias("start"), value.alias("value")))
+        return F.struct((start + F.when(value.isNull(), 0).otherwise(taken)).alias("at"),
+                        F.when(value.isNotNull() & _valid(kind, value), F.concat(acc.found, match)).otherwise(acc.found).alias("found"))
+    none = F.array().cast("array<struct<start:int,value:string>>")
+    return F.aggregate(F.arrays_zip(gaps.alias("gaps"), values.alias("values")), F.struct(F.lit(0).alias("at"), none.alias("found")), step,
+                       lambda acc: acc.found)
 
 
 def _digits(value: Column) -> Column:
@@ -80,6 +86,10 @@ def _apart(spans: Column) -> Column:
     return F.aggregate(spans, F.slice(spans, 1, 0), add)
 
 
+def _mixed(value: Column) -> Column:
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
         return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
@@ -87,7 +97,9 @@ def _valid(kind: str, value: Column) -> Column:
         return F.when(F.length(_digits(value)).between(13, 19), _luhn(value)).otherwise(False)
     if kind == "phone":
         return F.length(_digits(value)).between(9, 15)
-    return _mod97(value) if kind == "iban" else F.lit(True)
+    if kind == "iban":
+        return _mod97(value)
+    return F.lit(True) if kind == "email" else _mixed(value) | value.rlike(CLOUD_KEY)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -97,33 +109,30 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have none.  Spans of different kinds may overlap.
     """
-    names = [f"_{kind}{part}" for kind in PATTERNS for part in ("", "_starts")]
-    out = docs.drop("found", *names)
+    out = docs.drop("found", *(f"_{kind}" for kind in PATTERNS))
     text, needs = F.coalesce(F.col("text"), F.lit("")), {"email": "@", "phone": "+", "ip": "."}
     none = F.array().cast("array<string>")
     found = {k: F.regexp_extract_all(text, F.lit(p), F.lit(int(k == "iban"))) for k, p in PATTERNS.items()}
     out = out.withColumns({f"_{k}": F.when(text.contains(needs[k]), v).otherwise(none) if k in needs else v
                            for k, v in found.items()})
-    taken = lambda k: F.transform(f"_{k}", lambda v: F.substring(v, 1, 1)) if k == "iban" else F.col(f"_{k}")
-    out = out.withColumns({f"_{k}_starts": F.when(F.size(f"_{k}") > 0, _starts(F.split(text, p, -1), taken(k)))
+    nothing = F.array().cast("array<struct<start:int,value:string>>")
+    out = out.withColumns({f"_{k}": F.when(F.size(f"_{k}") > 0, _matches(k, F.split(text, p, -1), F.col(f"_{k}"))).otherwise(nothing)
                            for k, p in PATTERNS.items()})
     spans = []
     for kind in PATTERNS:
-        def span(value, i):
-            start = F.get(f"_{kind}_starts", i)
+        def span(match):
+            start, value = match.start, match.value
             score = F.lit(1.0)
             if kind == "secret":
-                mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
                 low = F.greatest(start - CONTEXT_CHARACTERS, F.lit(0))
-                near = F.when(mixed, F.substring(text, low + 1, start - low).rlike(CONTEXT)).otherwise(False)
-                score = (F.when(mixed, 0.2).otherwise(0.0) + F.when(near, 0.6).otherwise(0.0)
-                         + F.when(value.rlike("^(?:AKIA|ASIA)[A-Z0-9]{16}$"), 0.6).otherwise(0.0))
-                score = F.least(score, F.lit(1.0))
+                near = _mixed(value) & F.substring(text, low + 1, start - low).rlike(CONTEXT)
+                score = F.least(F.when(_mixed(value), 0.2).otherwise(0.0) + F.when(near, 0.6).otherwise(0.0)
+                                + F.when(value.rlike(CLOUD_KEY), 0.6).otherwise(0.0), F.lit(1.0))
             return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
                             value.alias("value"), score.alias("score"))
-        valid = F.filter(F.transform(f"_{kind}", span), lambda s: (s.score >= MIN_SCORE) & _valid(kind, s["value"]))
+        valid = F.filter(F.transform(f"_{kind}", span), lambda s: s.score >= MIN_SCORE)
         spans.append(_apart(valid) if kind == "iban" else valid)
-    return out.withColumn("found", F.concat(*spans)).drop(*names)
+    return out.withColumn("found", F.concat(*spans)).drop(*(f"_{kind}" for kind in PATTERNS))
 
 
 def find_personal_data_job(spark, root: str) -> DataFrame:

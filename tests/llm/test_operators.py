@@ -171,6 +171,26 @@ def test_personal_data(spark):
     assert [got[i].found for i in (2, 3, 4)] == [[], [], []]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_base_spans_of_whole_tables(spark, scale):
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)}
+    root, want = os.path.join(os.environ["TEST_DATA_DIR"], scale), {}
+    for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect():
+        spans = {k: [m.span() for m in re.finditer(p, r.text or "") if valid(m[0])] for k, (p, valid) in kinds.items()}
+        joined = ",".join(f"{k}:{a}:{b}" for k, found in spans.items() for a, b in found)
+        want[r.doc_id] = (*map(len, spans.values()), hashlib.sha256(joined.encode()).hexdigest())
+    rows = personal_data.find_personal_data_job(spark, root).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in rows} == want
+
+
 @pytest.mark.parametrize("text, numbers", [
     ("DE89370400440532013000 Thanks", ["DE89370400440532013000"]),
     ("IBAN DE89370400440532013000 BIC COBADEFFXXX", ["DE89370400440532013000"]),
