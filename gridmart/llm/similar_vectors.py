@@ -5,7 +5,7 @@ direction.  Vectors close to a split go to both sides, so that neighbours rarely
 part, and several trees catch those that do.  Splits are fitted on a sample of
 ``SAMPLE`` vectors; every vector then takes its way through all trees.
 
-Two passes over the leaves find the links.  The first compares 128-bit sketches
+Two passes over the leaves find the links.  The first compares 256-bit sketches
 and keeps vectors that may have a neighbour; the second compares those in full.
 Union-find joins the links to groups, in which all vectors are compared once more
 to count their links.
@@ -36,8 +36,9 @@ TREES = 6
 LEAF = 1000
 OVERLAP = 0.11  # of the spread of the vectors, on each side of a split
 BLOCK = 4096
-_BITS = 128
-_FAR_BITS = 38  # 5 deviations beyond what differs between vectors at 0.9
+_BITS = 256
+_FAR_BITS = 65  # 5 deviations beyond what differs between vectors at 0.9
+_SKETCH = [f"s{i}" for i in range(_BITS // 64)]
 _ANGLE = np.arccos(SIMILAR)
 _IN_CROWD = np.cos(_ANGLE / 2) + 1e-12
 _NEAR_CROWD = np.cos(1.5 * _ANGLE) - 1e-12
@@ -115,11 +116,11 @@ def _crowds(sample: np.ndarray) -> np.ndarray:
 
 def _candidates(table: pa.Table) -> pa.Table:
     """Of a leaf, the vectors whose sketch is close to another one's."""
-    a, b = (table.column(c).to_numpy().view(np.uint64) for c in ("a", "b"))
-    some = np.zeros(len(a), bool)
-    for at in range(0, len(a), 512):
+    sketch = [table.column(c).to_numpy().view(np.uint64) for c in _SKETCH]
+    some = np.zeros(len(table), bool)
+    for at in range(0, len(table), 512):
         here = slice(at, at + 512)
-        apart = np.bitwise_count(a[here, None] ^ a) + np.bitwise_count(b[here, None] ^ b)
+        apart = sum(np.bitwise_count(s[here, None] ^ s).astype(np.uint16) for s in sketch)
         some[here] = (apart <= _FAR_BITS).sum(axis=1) > 1
     return table.select(["id"]).filter(pa.array(some))
 
@@ -219,7 +220,8 @@ def similar_vectors(embeddings: DataFrame, id_column: str, vector_column: str) -
             u, forest = unit_vectors(batch.column("vector")), shared.value[1]
             row, leaf = forest.leaves(u)
             sketch = forest.sketches(u)[row].view(np.int64)
-            yield pa.record_batch({"leaf": leaf, "id": batch.column("id").take(pa.array(row)), "a": sketch[:, 0].copy(), "b": sketch[:, 1].copy()})
+            yield pa.record_batch({"leaf": leaf, "id": batch.column("id").take(pa.array(row))}
+                                  | {c: sketch[:, i].copy() for i, c in enumerate(_SKETCH)})
 
     def placed(batches):
         for batch in batches:
@@ -227,7 +229,7 @@ def similar_vectors(embeddings: DataFrame, id_column: str, vector_column: str) -
             yield pa.record_batch({"leaf": leaf, **{c: batch.column(c).take(pa.array(row)) for c in ("id", "vector")},
                                    "side": np.full(len(row), -1, np.int32)})
 
-    maybe = stored(sparse.mapInArrow(sketched, f"leaf long, id {kind}, a long, b long").groupBy("leaf")
+    maybe = stored(sparse.mapInArrow(sketched, f"leaf long, id {kind}, " + ", ".join(f"{c} long" for c in _SKETCH)).groupBy("leaf")
                    .applyInArrow(_candidates, f"id {kind}").distinct(), "candidates")
     found = stored(sparse.join(maybe, "id", "left_semi").mapInArrow(placed, f"leaf long, id {kind}, vector {vector}, side int")
                    .groupBy("leaf").applyInArrow(_linked, links).select("id", "link"), "links")
