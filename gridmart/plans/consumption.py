@@ -33,6 +33,8 @@ EXCEPTION_FACTOR = 2.0
 BALANCE_TEMPERATURE = 65.0
 FITTED_PERIODS = 12
 WEATHER_STATION = "QAAA"
+# Estimates are held against the usage of periods from here on.
+ESTIMATED_SINCE = dt.date(2016, 1, 1)
 # A century of days; the day table of one station is broadcast up to this size.
 CALENDAR_MAX_ROWS = 40_000
 POWER_BILL_PREFIX = "DP-"
@@ -40,9 +42,10 @@ POWER_BILL_PREFIX = "DP-"
 
 def read_periods(links: DataFrame, readings: DataFrame) -> DataFrame:
     """``links`` between two known reads with ``opened`` and ``closed``, the days
-    of these reads, ``closed_at`` and ``days``, which may be 0 or less."""
+    of these reads, ``closed_at``, ``rate_code`` and ``days``, which may be 0 or
+    less."""
     opening = readings.select(F.col("reading_id").alias("frommeterreadingid"), F.to_date("reading_date").alias("opened"))
-    closing = readings.select(F.col("reading_id").alias("tometerreadingid"), F.col("reading_date").alias("closed_at"))
+    closing = readings.select(F.col("reading_id").alias("tometerreadingid"), F.col("reading_date").alias("closed_at"), "rate_code")
     return (links.join(closing, "tometerreadingid").join(opening, "frommeterreadingid")
             .withColumn("closed", F.to_date("closed_at")).withColumn("days", F.datediff("closed", "opened")))
 
@@ -81,6 +84,52 @@ def usage_exceptions(periods: DataFrame, factor: float = EXCEPTION_FACTOR) -> Da
             .select("tometerreadingid", *METER, F.col("closed").alias("reading_day"), "days", "usage", "daily", "usual", "kind"))
 
 
+def learn_usage(periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What later estimates need, as two tables to store.
+
+    The first has a row per meter and ``month`` with a closing read: its last
+    twelve periods until then (``recent``) and ``next_month``, up to which nothing
+    newer is known.  The second has the ``mean`` daily use per rate code and month.
+    """
+    month = F.trunc("closed", "month").alias("month")
+    seasons = periods.groupBy("rate_code", month).agg(F.avg("daily").alias("mean"))
+    period = F.struct("closed_at", "tometerreadingid", "daily", "rate_code", month.alias("month"))
+    months = periods.groupBy(*METER, month).agg(F.collect_list(period).alias("_now"))
+    meter = Window.partitionBy(*METER).orderBy("month")
+    before = F.flatten(F.collect_list("_now").over(meter.rowsBetween(Window.unboundedPreceding, 0)))
+    states = months.select(*METER, "month", F.slice(F.sort_array(before, asc=False), 1, USUAL_PERIODS).alias("recent"),
+                           F.lead("month").over(meter).alias("next_month"))
+    return states, seasons
+
+
+def estimate_usage(wanted: DataFrame, states: DataFrame, seasons: DataFrame) -> DataFrame:
+    """``wanted`` (``id``, ``accountno``, ``meterno``, ``month`` and ``days``) with
+    ``estimate``, from what was known before that month.
+
+    Each recent period of the meter is scaled by how the use at its rate a year
+    before the month compares with that in the period's own month; the median of
+    these, times the days, is the estimate.  Meters without an earlier month are
+    left out.
+    """
+    known = states.withColumnRenamed("month", "_known")
+    rows = wanted.join(known, METER).where("month > _known and (next_month is null or month <= next_month)")
+    rows = rows.select("id", "days", F.add_months("month", -12).alias("_year_ago"), F.inline("recent"))
+    mean = bounded_broadcast(seasons, CODE_TABLE_MAX_ROWS)
+    then = mean.select("rate_code", "month", F.col("mean").alias("_then"))
+    target = mean.select("rate_code", F.col("month").alias("_year_ago"), F.col("mean").alias("_target"))
+    rows = rows.join(then, ["rate_code", "month"], "left").join(target, ["rate_code", "_year_ago"], "left")
+    scaled = F.col("daily") * F.coalesce(F.col("_target") / F.nullif("_then", F.lit(0.0)), F.lit(1.0))
+    return rows.groupBy("id").agg((F.greatest(F.median(scaled), F.lit(0.0)) * F.first("days")).alias("estimate")).join(wanted, "id")
+
+
+def missed_read_estimates(periods: DataFrame, first_day: dt.date) -> DataFrame:
+    """Periods closing from ``first_day`` on beside the usage that would have been
+    estimated for them if the closing read had failed."""
+    late = periods.where(F.col("closed") >= F.lit(first_day)).select(
+        F.col("tometerreadingid").alias("id"), *METER, F.trunc("closed", "month").alias("month"), "days", "usage")
+    return estimate_usage(late, *learn_usage(periods)).select(F.col("id").alias("tometerreadingid"), *METER, "days", "usage", "estimate")
+
+
 def _degree_totals(weather_days: DataFrame, first, last) -> DataFrame:
     """Running totals before each calendar day (``day``) from ``first`` to the day
     after ``last``: weather days, heating and cooling degrees.  The window holds
@@ -237,6 +286,11 @@ def usage_exceptions_job(spark: SparkSession, root: str) -> DataFrame:
     return usage_exceptions(_billed_usage(spark, root))
 
 
+def missed_read_estimates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates for all periods of the last year."""
+    return missed_read_estimates(_billed_usage(spark, root), ESTIMATED_SINCE)
+
+
 def meter_weather_response_job(spark: SparkSession, root: str) -> DataFrame:
     """The weather response of every meter, by one station's temperatures."""
     days = weather_daily_temperature(loaded_temperatures(read_table(spark, root, "weather_pages"), WEATHER_STATION))

@@ -159,3 +159,19 @@ found AS (
 SELECT f.tometerreadingid, f.accountno, f.meterno, f.snapshot_date, s.acct_status, f.opened AS from_day, f.closed AS to_day, f.usage
 FROM found f JOIN states s USING (accountno, snapshot_date) WHERE s.acct_status NOT IN ('', 'Active', 'Active Not Billed', 'Not Final')
 """
+
+# Every period joined with all earlier ones of its meter.
+MISSED_READ_ESTIMATES_SQL = "WITH " + _USAGE + """,
+p AS (SELECT p.*, r.rate_code, date_trunc('month', p.closed)::DATE AS month FROM periods p JOIN meter_reading r ON r.reading_id = p.tometerreadingid),
+s AS (SELECT rate_code, month, avg(daily) AS mean FROM p GROUP BY 1, 2),
+h AS (
+  SELECT t.tometerreadingid, h.daily * COALESCE(b.mean / nullif(a.mean, 0), 1) AS scaled
+  FROM p t JOIN p h ON h.accountno = t.accountno AND h.meterno = t.meterno AND h.month < t.month
+  LEFT JOIN s a ON a.rate_code = h.rate_code AND a.month = h.month
+  LEFT JOIN s b ON b.rate_code = h.rate_code AND b.month = t.month - INTERVAL 12 MONTH
+  WHERE t.closed >= DATE '2016-01-01'
+  QUALIFY row_number() OVER (PARTITION BY t.tometerreadingid ORDER BY h.closed_at DESC, h.tometerreadingid DESC) <= 12
+),
+e AS (SELECT tometerreadingid, greatest(median(scaled), 0) AS daily FROM h GROUP BY 1)
+SELECT p.tometerreadingid, p.accountno, p.meterno, p.days, p.usage, e.daily * p.days AS estimate FROM p JOIN e USING (tometerreadingid)
+"""

@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (consumption.usage_exceptions_job, consumption_sql.USAGE_EXCEPTIONS_SQL),
+    (consumption.missed_read_estimates_job, consumption_sql.MISSED_READ_ESTIMATES_SQL),
     (consumption.meter_weather_response_job, consumption_sql.METER_WEATHER_RESPONSE_SQL),
     (consumption.energy_balance_monthly_job, consumption_sql.ENERGY_BALANCE_MONTHLY_SQL),
     (reliability.outage_saidi_monthly_job, consumption_sql.OUTAGE_SAIDI_MONTHLY_SQL),
@@ -104,3 +105,20 @@ def test_route_stops_and_weather_without_days(spark):
     periods = spark.createDataFrame([(1, "1", 5.0, dt.date(2016, 1, 1), dt.date(2016, 2, 1))], "accountno long, meterno string, daily double, opened date, closed date")
     days = spark.createDataFrame([], "obs_date date, t_mean double")
     assert consumption.meter_weather_response(periods, days).count() == 0
+
+
+def test_estimates_beat_the_last_period(spark):
+    """Summed errors are at most 85 % of those of repeating the last daily use."""
+    root = data_root("sf0.01")
+    periods = consumption._billed_usage(spark, root).toPandas().sort_values(["closed_at", "tometerreadingid"])
+    periods["month"] = [d.replace(day=1) for d in periods["closed"]]
+    found = consumption.missed_read_estimates_job(spark, root).toPandas().set_index("tometerreadingid")
+    error = plain = 0.0
+    for _, meter in periods.groupby(["accountno", "meterno"]):
+        for p in meter[meter["closed"] >= consumption.ESTIMATED_SINCE].itertuples():
+            earlier = meter[meter["month"] < p.month]
+            assert (p.tometerreadingid in found.index) == (len(earlier) > 0)
+            if len(earlier):
+                error += abs(found.estimate[p.tometerreadingid] - float(p.usage))
+                plain += abs(earlier["daily"].iloc[-1] * p.days - float(p.usage))
+    assert error <= 0.85 * plain and (found.estimate >= 0).all()
