@@ -44,11 +44,6 @@ def sentinel_to_double(text: Column, sentinel: str | None) -> Column:
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def is_decimal_text(text: Column) -> Column:
-    """Whether ``text`` is a plain decimal: optional sign, digits, optional fraction."""
-    return F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
-
-
 def address_line(*parts: Column) -> Column:
     """Parts joined by single spaces, a NULL part acting as empty text, so a
     missing middle part leaves a double space."""

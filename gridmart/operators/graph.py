@@ -25,11 +25,6 @@ def chain_summary(edges: DataFrame) -> DataFrame:
     round by round over all groups at once (see :func:`longest_paths`), so no
     group, however large, is gathered into one task.
     """
-    return chain_summary_spark(edges)
-
-
-def chain_summary_spark(edges: DataFrame) -> DataFrame:
-    """:func:`chain_summary` with joins and aggregates only."""
     e = cut_lineage(edges.select("group", "src", "dst").distinct())
     srcs = e.select("group", F.col("src").alias("node")).distinct()
     dsts = e.select("group", F.col("dst").alias("node")).distinct()

@@ -45,11 +45,6 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return _pick(df, keys, order, largest=True)
 
 
-def ordered_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending multi-key sort with NULLs last, as the source database sorts."""
-    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 

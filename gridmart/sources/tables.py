@@ -75,10 +75,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the
     cluster's parallelism) before row-by-row work that is heavy per row.

@@ -66,3 +66,28 @@ def test_demand_reaches_every_matching_row(spark):
     out = {(r.billing_date, float(r.billed_demand) if r.billed_demand is not None else None)
            for r in billing.apply_demand(usage, reads, dt.datetime(2016, 1, 1)).collect()}
     assert out == {(dt.date(2016, 5, 2), 7.0), (dt.date(2016, 5, 3), 7.0), (dt.date(2016, 6, 2), None)}
+
+
+@pytest.mark.parametrize("preset,days", [("daily", 3), ("month", 32)])
+def test_presets_look_back_so_many_days(spark, preset, days):
+    """Bills and billed demand from midnight that many days before the run count,
+    those of the day before don't."""
+    t = billing.read_billing_tables(spark, data_root("sf0.001"))
+    as_of = dt.date(2016, 10, 15)
+    since = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    load = billing.billing_load_preset(preset, billing.empty_usage(spark), t, as_of).table
+    want = billing.billing_facts(t, billing.HISTORY_START).where(F.col("billing_date") >= F.lit(since.date()))
+    keys = billing.USAGE_KEY
+    assert not load.isEmpty() and _same(load.select(*keys), want.select(*keys).distinct())
+    demand = billing.daily_billed_demand(t.account_usage, since).select(
+        F.col("accountno").alias("account_number"), F.col("reading_day").alias("reading_date"), F.col("demand").cast("decimal(18,4)").alias("d"))
+    assert load.join(demand, ["account_number", "reading_date"], "left").where("not billed_demand <=> d").isEmpty()
+
+
+def test_distinct_accounts_per_day(spark):
+    root = data_root("sf0.01")
+    exact = {r.day: r.n for r in billing.read_billing_tables(spark, root).account_usage.groupBy(F.to_date("reading_date").alias("day"))
+             .agg(F.countDistinct("accountno").alias("n")).collect()}
+    rows = [tuple(r) for r in billing.distinct_accounts_per_day_job(spark, root).collect()]
+    assert {r[0] for r in rows} == set(exact)
+    assert all(abs(r[1] - exact[r[0]]) <= max(2, 0.15 * exact[r[0]]) for r in rows)

@@ -8,6 +8,7 @@ the same files and the row multisets must be equal.
 import pytest
 
 from gridmart.plans import billing, billing_sql, traffic, traffic_sql
+from gridmart.streaming import jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -35,6 +36,7 @@ CASES = [
     (traffic.traffic_counter_lines_job, traffic_sql.TRAFFIC_COUNTER_LINES_SQL),
     (traffic.traffic_rates_job, traffic_sql.TRAFFIC_RATES_SQL),
     (traffic.pair_traffic_rates_job, traffic_sql.PAIR_TRAFFIC_RATES_SQL),
+    (jobs.stream_traffic_counters_job, traffic_sql.TRAFFIC_COUNTER_LINES_SQL),
 ]
 
 
