@@ -1,87 +1,93 @@
-"""Score documents with a probabilistic suffix tree over characters.
+"""Score documents with a probabilistic suffix tree over words.
 
 Tokens are the white-space separated words of a text, lower-cased, and one end.
-Each word is spelled byte by byte and closed by a space; the next byte depends
-on the longest suffix of the text so far that the tree retains.  A context is
-retained if it occurs often enough to judge and describes its next bytes better
-than its parent, the context without its first byte.  Both are absolute
-measures, so the tree grows with the texts it learns from.  Estimates are
-smoothed towards the parent's.
-
-The tree is a table with the estimate for every byte and the bytes before it.
-Estimates of near contexts, of up to two bytes, are few and go to every task;
-those of longer ones are made side by side, split by the three bytes nearest to
-the next.  Scoring looks each byte up: the most frequent ones in the task, the
-others by a join.
-
-Beside it stands a unigram model with add-one smoothing.  Words with at least a
-two-millionth of all tokens, of which there can be two million at most, are sent
-to the tasks; the others are joined by hash, where no word is frequent.
+The next token depends on the longest suffix of the tokens before it that the
+tree retains, up to ``DEPTH`` of them.  A context is retained if it occurs often
+enough to judge and describes its next tokens better than the context without
+its first word.  Both are absolute measures, so the tree grows with the texts it
+learns from.  What a context hasn't seen is estimated by the shorter one.  The
+root is a unigram model with add-one smoothing, whose score is returned as well.
+
+Runs of words are counted length by length, and only where both shorter runs in
+them are frequent; a bit filter of bounded size tells tasks which may be.
+
+The tree is a table of runs of tokens with a gain each: what the run adds to the
+logarithm of a text's probability wherever it stands.  A run adds what its last
+token gains by the words before it, and as a context what it leaves for tokens
+it hasn't seen.  So the score of a text is the sum over its runs, in any order.
+Tasks hold the most frequent runs and words; the others are joined by hash,
+where none is frequent.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.hash_index import HashCounts
-from gridmart.llm.texts import (
-    FOLD, WHITE_SPACE, Words, blocks, map_blocks, mix, read_table, split_words, stored)
+from gridmart.llm.texts import WHITE_SPACE, blocks, map_blocks, mix, read_table, split_words, stored
 
-DEPTH = 7  # with the next byte, the longest context fills a 64-bit key
-MIN_CONTEXT = 8  # occurrences
+DEPTH = 2  # words in the longest context
+MIN_SEEN = 4  # occurrences of a token after its context
+MIN_CONTEXT = 16  # occurrences
 MIN_GAIN = 3.0  # nats saved over all occurrences of a context
 SMOOTHING = 5.0
 MAX_COMMON_WORDS = 2_000_000
-MAX_COMMON_BYTES = 4_000_000  # 60 MB in a task; all others are joined
-_NEAR = 2
-_KEEP = 3_000_000
-_ROWS = 1_000_000  # of the tree in a task
+MAX_COMMON_RUNS = 4_000_000  # 60 MB in a task; all others are joined
+MAX_FILTER_BITS = 1 << 28
+_KEEP = 4_000_000
 _SCALE = 1 << 32  # for logarithms as whole numbers
-_SPACE, _END = 32, 255  # no word has a space, no UTF-8 text the byte 255
-
-
-def _spell(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts as the model reads them, each word closed by a
-    space and each text by the end byte, and where each text begins."""
-    sizes, texts = words.end - words.start + 1, len(words.first) - 1
-    before = np.append(0, np.cumsum(sizes))
-    first = before[words.first] + np.arange(texts + 1)
-    out = np.full(first[-1], _SPACE, np.uint8)
-    out[first[1:] - 1] = _END
-    begin = before[:-1] + words.doc
-    inside = np.repeat(words.start - begin, sizes - 1) + (at := np.repeat(begin - np.append(0, np.cumsum(sizes - 1))[:-1], sizes - 1)
-                                                         + np.arange(int(sizes.sum()) - len(sizes)))
-    out[at] = FOLD[words.data[inside]]
-    return out, first
-
-
-def _context_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte the model reads, preceded by up to ``DEPTH`` bytes of its text
-    and the space before that, and where each text begins."""
-    stream, first = _spell(words)
-    within = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
-    codes = stream.astype(np.uint64)
-    for back in range(1, DEPTH + 1):
-        before = np.full(len(stream), _SPACE, np.uint64)
-        before[back:] = stream[:-back]
-        before[within == back - 1] = _SPACE
-        codes |= np.where(within >= back - 1, before, np.uint64(0)) << np.uint64(8 * back)
-    return codes, first
+_END = np.uint64(0x9E3779B97F4A7C15)
+
+
+class KeyFilter:
+    """A bit for each of many 64-bit hashes.  Other keys may share a bit, so
+    what passes is checked again by a join."""
+
+    def __init__(self, keys: DataFrame):
+        size = min(MAX_FILTER_BITS, 1 << (16 * keys.count() + 63).bit_length())
+        found = (keys.groupBy(F.shiftright(F.col("key").bitwiseAND(size - 1), 6).alias("at"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
+        self.words = np.zeros(size // 64, np.uint64)
+        self.words[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        word = self.words[((keys >> np.uint64(6)) & np.uint64(len(self.words) - 1)).astype(np.int64)]
+        return (word >> (keys & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and the end of each text, and the text of each."""
+    words = split_words(texts, WHITE_SPACE)
+    first = words.first + np.arange(len(words.first))
+    tokens = np.full(first[-1], _END, np.uint64)
+    tokens[np.arange(len(words.start)) + words.doc] = words.hashes()
+    return tokens, np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def _runs(tokens: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """All runs of ``length`` tokens within a text: their keys, those of each
+    without its last and without its first token, and their texts."""
+    keys = context = suffix = tokens
+    for k in range(1, length):
+        context, suffix = keys[:-1], keys[1:]
+        keys = mix(context) + tokens[k:]
+    inside = doc[length - 1:] == doc[:len(keys)]
+    return keys[inside], context[inside], suffix[inside], doc[:len(keys)][inside]
 
 
 class _Tally:
     """Counts of 64-bit keys, merged before they take much memory."""
 
-    def __init__(self, kind: int):
-        self.kind, self.parts, self.size = kind, [], 0
+    def __init__(self):
+        self.parts, self.size = [], 0
 
-    def add(self, keys: np.ndarray, weight: int = 1):
-        keys, counts = np.unique(keys, return_counts=True)
-        self.parts.append((keys, counts * weight))
+    def add(self, keys: np.ndarray):
+        self.parts.append(np.unique(keys, return_counts=True))
         self.size += len(self.parts[-1][0])
         if self.size > _KEEP:
             self.merge()
@@ -91,192 +97,179 @@ class _Tally:
             keys, counts = (np.concatenate(x) for x in zip(*self.parts))
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            self.parts = [(keys[first], np.add.reduceat(counts, first))]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            self.parts = [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)]
         self.size = sum(len(k) for k, _ in self.parts)
 
     def rows(self):
         self.merge()
         for keys, counts in self.parts:
-            for at in range(0, len(keys), 100_000):
-                keys_, counts_ = keys[at:at + 100_000], counts[at:at + 100_000]
-                yield pa.record_batch({"kind": np.full(len(keys_), self.kind, np.int32),
-                                       "key": keys_.view(np.int64), "n": counts_})
+            yield from pa.table({"key": keys.view(np.int64), "n": counts}).to_batches(max_chunksize=100_000)
         self.parts, self.size = [], 0
 
 
-def _count(batches):
-    """Counts of a task's words (kind 0) and bytes in context (kind 1).  Texts
-    held out add bytes in context with the count 0, as these get estimates too."""
-    tallies = _Tally(0), _Tally(1)
-    for block in blocks(batches):
-        held_out = block.column("held_out")
-        for weight, chosen in ((1, pc.invert(held_out)), (0, held_out)):
-            texts = block.column("text").filter(chosen)
-            if not len(texts):
-                continue
-            words = split_words(texts, WHITE_SPACE)
-            if weight:
-                tallies[0].add(words.hashes())
-            tallies[1].add(_context_codes(words)[0], weight)
-        for tally in tallies:
+def _count_runs(texts: DataFrame, length: int, frequent=None) -> DataFrame:
+    """``key`` and ``n`` of the runs of ``length`` tokens; longer ones only
+    where both runs one shorter pass the filter ``frequent``."""
+    def count(batches):
+        tally = _Tally()
+        for block in blocks(batches):
+            keys, context, suffix, _ = _runs(*_tokens(block.column("text")), length)
+            tally.add(keys[frequent.value.has(context) & frequent.value.has(suffix)] if frequent else keys)
             if tally.size > _KEEP:
                 yield from tally.rows()
-    for tally in tallies:
         yield from tally.rows()
-
-
-def _extend(depth: int, codes: np.ndarray, counts: np.ndarray, own: np.ndarray, used: np.ndarray):
-    """From the estimates by contexts of ``depth - 1`` bytes those by ``depth``.
-
-    ``own`` has each code's probability in its context, ``used`` the one by the
-    longest retained context so far.  All codes that share a context of
-    ``depth`` bytes must be there.
-    """
-    if not len(codes):
-        return own, used
-    pairs, back = np.unique(codes & np.uint64((1 << (8 * depth + 8)) - 1), return_inverse=True)
-    n = np.bincount(back, counts, len(pairs))
-    parent, shorter = np.empty(len(pairs)), np.empty(len(pairs))
-    parent[back], shorter[back] = own, used
-    context = pairs >> np.uint64(8)
-    first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-    at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(pairs))))
-    total = np.add.reduceat(n, first)
-    own = (n + SMOOTHING * parent) / (total[at] + SMOOTHING)
-    # Next bytes that no text has here share what smoothing leaves them.
-    left = SMOOTHING / (total + SMOOTHING)
-    unseen = np.maximum(1 - np.add.reduceat(parent, first), 0) * left
-    gain = total * (np.add.reduceat(own * np.log(own / parent), first) + unseen * np.log(left))
-    retained = (total >= MIN_CONTEXT) & (gain >= MIN_GAIN)
-    return own[back], np.where(retained[at], own, shorter)[back]
-
-
-def near_estimates(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``codes`` of a byte and the two before it, sorted, with
-    their ``own`` and ``used`` estimates (see :func:`_extend`)."""
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    byte = (codes & np.uint64(255)).astype(np.int64)
-    own = used = ((np.bincount(byte, counts, 256) + 1) / (counts.sum() + 256))[byte]
-    for depth in range(1, _NEAR + 1):
-        own, used = _extend(depth, codes, counts, own, used)
-    return codes, own, used
-
-
-def estimates(codes: np.ndarray, counts: np.ndarray, near) -> np.ndarray:
-    """The probability of each code's last byte after the bytes before it."""
-    at = np.searchsorted(near[0], codes & np.uint64((1 << (8 * _NEAR + 8)) - 1))
-    own, used = near[1][at], near[2][at]
-    for depth in range(_NEAR + 1, DEPTH + 1):
-        own, used = _extend(depth, codes, counts, own, used)
-    return used
-
-
-def _estimator(near):
-    def estimate(batches):
-        batches = [b for b in batches if len(b)]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        keys, counts = (table.column(c).to_numpy() for c in ("key", "n"))
-        cost = (-np.log10(estimates(keys.view(np.uint64), counts, near.value)) * _SCALE).astype(np.int64)
-        table = table.append_column("cost", pa.array(np.maximum(cost, 1)))
-        yield from table.to_batches(max_chunksize=100_000)
-    return estimate
-
-
-def _tree(contexts: DataFrame) -> DataFrame:
-    """``contexts`` (``key``, ``n``) with ``cost``, the negative logarithm of
-    the key's last byte after the others, in units of 1 / ``_SCALE``."""
-    spark = contexts.sparkSession
-    near = contexts.groupBy(F.col("key").bitwiseAND((1 << (8 * _NEAR + 8)) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    near = near_estimates(near.column("key").to_numpy().view(np.uint64), near.column("n").to_numpy())
-    parts = max(spark.sparkContext.defaultParallelism, contexts.count() // _ROWS + 1)
-    nearest = F.col("key").bitwiseAND((1 << (8 * _NEAR + 16)) - 256)
-    return stored(contexts.repartition(parts, nearest).mapInArrow(
-        _estimator(spark.sparkContext.broadcast(near)), "key long, n long, cost long"), "tree")
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _parts_of_runs(texts: DataFrame, length: int, wanted) -> DataFrame:
+    """``key`` of the runs that pass the filter ``wanted``, with the keys of
+    ``context`` (without the last token) and ``suffix`` (without the first)."""
+    def find(batches):
+        seen = np.zeros(0, np.uint64)
+        for block in blocks(batches):
+            keys, context, suffix, _ = _runs(*_tokens(block.column("text")), length)
+            chosen = np.flatnonzero(wanted.value.has(keys))
+            keys, first = np.unique(keys[chosen], return_index=True)
+            at = np.searchsorted(seen, keys)
+            new = np.append(seen, _END)[at] != keys if len(seen) else np.ones(len(keys), bool)
+            new |= at == len(seen)
+            chosen = chosen[first[new]]
+            yield pa.record_batch({"key": keys[new].view(np.int64), "context": context[chosen].view(np.int64),
+                                   "suffix": suffix[chosen].view(np.int64)})
+            seen = np.insert(seen, at[new], keys[new]) if len(seen) < _KEEP else keys
+    return (texts.mapInArrow(find, "key long, context long, suffix long")
+            .groupBy("key").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix")))
+
+
+@dataclass
+class LanguageModel:
+    """``vocabulary`` (``key``, ``n``) counts tokens, ``tree`` (``key``, ``n``,
+    ``gain``) has the runs that change a score, in units of 1 / 2**32 nats."""
+
+    vocabulary: DataFrame
+    tree: DataFrame
+    tokens: int
+    distinct: int
+
+
+def learn(texts: DataFrame) -> LanguageModel:
+    """A model of the column ``text``; a null, empty or blank text has only its
+    end.  The model's tables are stored, so it can score other texts later."""
+    texts = texts.select("text")
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    vocabulary = stored(_count_runs(texts, 1), "vocabulary")
+    distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shorter = vocabulary.where(F.col("n") >= MIN_SEEN).withColumn("log", F.log((F.col("n") + 1) / (tokens + distinct + 1.0)))
+    frequent, gains = broadcast(KeyFilter(shorter)), []
+    for length in range(2, DEPTH + 2):
+        counts = stored(_count_runs(texts, length, frequent).where(F.col("n") >= MIN_SEEN), "runs")
+        frequent = broadcast(KeyFilter(counts))
+        runs = stored(
+            counts.join(_parts_of_runs(texts, length, frequent), "key")
+            .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+            .join(shorter.select(F.col("key").alias("suffix"), F.col("log").alias("before")), "suffix").drop("suffix"), "contexts")
+        seen = F.col("n") / (F.col("total") + SMOOTHING)
+        contexts = (
+            runs.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("kept"),
+                                        F.sum(F.col("n") * (F.log(seen) - F.col("before"))).alias("saved"))
+            .withColumn("rest", F.log((F.col("total") - F.col("kept") + SMOOTHING) / (F.col("total") + SMOOTHING)))
+            .where((F.col("total") >= MIN_CONTEXT)
+                   & (F.col("saved") + (F.col("total") - F.col("kept")) * F.col("rest") >= MIN_GAIN)))
+        shorter = stored(
+            runs.join(contexts.select("context", "rest"), "context", "left")
+            .withColumn("log", F.coalesce(F.log(seen + F.exp(F.col("rest") + F.col("before"))), "before"))
+            .select("key", "n", "log", (F.col("log") - F.col("before") - F.col("rest")).alias("gain")), "estimates")
+        gains += [shorter.where(F.col("gain").isNotNull()).select("key", "n", "gain"),
+                  contexts.select(F.col("context").alias("key"), F.col("total").alias("n"), F.col("rest").alias("gain"))]
+    tree = gains[0]
+    for more in gains[1:]:
+        tree = tree.unionAll(more)
+    tree = tree.groupBy("key").agg(F.max("n").alias("n"), F.round(F.sum("gain") * _SCALE).cast("long").alias("gain"))
+    return LanguageModel(vocabulary, stored(tree, "tree"), tokens, distinct)
 
 
 def _split_common(tree: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The most frequent rows, ``MAX_COMMON_BYTES`` at most, and the others."""
-    often = F.coalesce(F.floor(4 * F.log2("n")), F.lit(-1))
+    """The most frequent rows, ``MAX_COMMON_RUNS`` at most, and the others."""
+    often = F.floor(4 * F.log2("n"))
     least, rows = None, 0
     for level, n in sorted(tree.groupBy(often).count().collect(), reverse=True):  # 250 levels at most
         rows += n
-        if rows > MAX_COMMON_BYTES:
+        if rows > MAX_COMMON_RUNS:
             break
         least = level
     common = often >= least if least is not None else F.lit(False)
     return tree.where(common), tree.where(~common)
 
 
+def _index(table: DataFrame, value: str) -> HashCounts:
+    table = table.select("key", value).toArrow()
+    return HashCounts(table.column("key").to_numpy().view(np.uint64), table.column(value).to_numpy())
+
+
+def _lists(keys: np.ndarray, doc: np.ndarray, texts: int) -> pa.Array:
+    order = np.argsort(doc, kind="stable")
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[order], np.arange(texts + 1)).astype(np.int32)),
+                                    pa.array(keys[order].view(np.int64)))
+
+
 def _scorer(model):
-    def score(block: pa.RecordBatch) -> pa.RecordBatch:
-        frequent, common, unigrams = model.value
-        words = split_words(block.column("text"), WHITE_SPACE)
-        hashes, doc, n = words.hashes(), words.doc, len(block)
-        counts = common.get(hashes)
-        rare = counts == 0
-        known = np.where(rare, 0, np.log10(counts + 1.0))
-        seen = np.bincount(doc[~rare], minlength=n) + (unigrams["texts"] > 0)
-        tokens = np.diff(words.first) + 1
-        codes, begin = _context_codes(words)
-        costs = frequent.get(mix(codes))
-        other = costs == 0
-        lists = lambda keys, chosen, first: pa.ListArray.from_arrays(
-            pa.array(np.searchsorted(np.flatnonzero(chosen), first).astype(np.int32)), pa.array(keys[chosen].view(np.int64)))
-        return pa.record_batch({
-            "doc_id": block.column("doc_id"), "held_out": block.column("held_out"), "n_tokens": tokens,
-            "common": seen,
-            "logs": np.bincount(doc, known, n) + np.log10(unigrams["texts"] + 1.0) - tokens * np.log10(unigrams["smoothed"]),
-            "cost": np.add.reduceat(costs, begin[:-1]),
-            "rare": lists(hashes, rare, words.first), "rare_bytes": lists(codes, other, begin)})
+    def score(block: pa.RecordBatch) -> pa.Table:
+        words, runs, joined = model.value
+        tokens, doc = _tokens(block.column("text"))
+        n, counts = len(block), words.get(tokens)
+        rare, gain, others = counts == 0, np.zeros(n), []
+        for length in range(1, DEPTH + 2):
+            keys, _, _, at = _runs(tokens, doc, length)
+            gains = runs.get(keys)
+            gain += np.bincount(at, gains, n)
+            other = (gains == 0) & joined.has(keys)
+            others.append((keys[other], at[other]))
+        return pa.table({
+            **{c: block.column(c) for c in block.schema.names if c != "text"},
+            "n_tokens": np.bincount(doc, minlength=n), "common": np.bincount(doc[~rare], minlength=n),
+            "logs": np.bincount(doc, np.log10(counts + 1.0), n), "gain": gain,
+            "rare": _lists(tokens[rare], doc[rare], n), "runs": _lists(*(np.concatenate(x) for x in zip(*others)), n)})
     return score
 
 
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The columns of ``docs`` but ``text``, with ``n_tokens``, ``n_known``
+    (tokens the model has seen), ``train_tokens``, ``base_score`` (unigrams) and
+    ``score`` (suffix tree), both log10 probabilities of the whole text."""
+    least = model.tokens / MAX_COMMON_WORDS
+    common, others = _split_common(model.tree)
+    indexes = _index(model.vocabulary.where(F.col("n") >= least), "n"), _index(common, "gain"), KeyFilter(others)
+    own = [f for f in docs.schema if f.name != "text"]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in own),
+                        "n_tokens long, common long, logs double, gain double, rare array<long>, runs array<long>"])
+    scored = stored(map_blocks(docs, _scorer(docs.sparkSession.sparkContext.broadcast(indexes)), schema)
+                    .withColumn("row", F.monotonically_increasing_id()), "scored")
+    words = (scored.select("row", F.explode("rare").alias("key")).join(model.vocabulary.where(F.col("n") < least), "key")
+             .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("more")))
+    runs = (scored.select("row", F.explode("runs").alias("key")).join(others.select("key", F.col("gain").alias("other")), "key")
+            .groupBy("row").agg(F.sum("other").alias("other")))
+    base = (F.col("logs") + F.coalesce("more", F.lit(0.0))
+            - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1.0)))
+    return (scored.join(words, "row", "left").join(runs, "row", "left")
+            .select(*(f"`{f.name}`" for f in own), "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0))).alias("n_known"),
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+                    (base + (F.col("gain") + F.coalesce("other", F.lit(0))) / (_SCALE * float(np.log(10)))).alias("score")))
+
+
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``n_tokens``, ``n_known``
-    (tokens seen in training), ``train_tokens``, ``base_score`` (unigrams) and
-    ``score`` (suffix tree), both log10 probabilities of the whole text.
+    """Per row of ``docs`` (``doc_id``, ``text``) the scores of
+    :func:`score_texts`, and ``held_out``.
 
-    Both models learn from the rows for which the column ``held_out`` is false
-    or null.  A null, empty or blank text has only its end.  Repeated rows each
+    The model learns from the rows for which the column ``held_out`` is false or
+    null.  A null, empty or blank text has only its end.  Repeated rows each
     count and each get a result.  Without training rows every token is unknown.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    training = docs.where(~F.col("held_out"))
-    counts = stored(docs.select("text", "held_out").mapInArrow(_count, "kind int, key long, n long")
-                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    vocabulary, contexts = (counts.where(F.col("kind") == k).select("key", "n") for k in (0, 1))
-    texts = training.count()
-    distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tokens += texts
-    least = tokens / MAX_COMMON_WORDS
-    common = vocabulary.where(F.col("n") >= least).toArrow()
-
-    frequent, others = _split_common(_tree(contexts))
-    column = lambda table, name: table.column(name).to_numpy()
-    frequent = frequent.select("key", "cost").toArrow()
-    model = (HashCounts(mix(column(frequent, "key").view(np.uint64)), column(frequent, "cost")),
-             HashCounts(column(common, "key").view(np.uint64), column(common, "n")),
-             {"texts": texts, "smoothed": tokens + distinct + (texts > 0) + 1.0})
-    scored = stored(map_blocks(docs, _scorer(docs.sparkSession.sparkContext.broadcast(model)),
-                               f"doc_id {kind}, held_out boolean, n_tokens long, common long, logs double, cost long, "
-                               "rare array<long>, rare_bytes array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
-    looked_up = (scored.select("row", F.explode("rare").alias("key")).join(vocabulary.where(F.col("n") < least), "key")
-                 .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("more")))
-    spelled = (scored.select("row", F.explode("rare_bytes").alias("key")).join(others.select("key", F.col("cost").alias("_c")), "key")
-               .groupBy("row").agg(F.sum("_c").alias("rest")))
-    return (scored.drop("rare", "rare_bytes").join(looked_up, "row", "left").join(spelled, "row", "left")
-            .select("doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0))).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("logs") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-                    (-(F.col("cost") + F.coalesce("rest", F.lit(0))) / _SCALE).alias("score")))
+    docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return score_texts(docs, learn(docs.where(~F.col("held_out"))))
 
 
 def score_documents_job(spark, root: str) -> DataFrame:
-    """Scores of all ``documents``, a seventh of which both models don't see."""
+    """Scores of all ``documents``, a seventh of which the model doesn't see."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_documents(read_table(spark, root, "documents"), held_out)

@@ -136,26 +136,76 @@ def test_language_model(docs, texts):
         assert math.isfinite(r.score) and r.score < 0
 
 
-def test_suffix_tree_probabilities_sum_to_one():
-    context = int.from_bytes(b"abcdefg\0")
-    codes = np.array([context + b for b in range(256)], np.uint64)
-    counts = np.where(np.arange(256) == 98, 40, np.arange(256) % 3)
-    chances = language_model.estimates(codes, counts, language_model.near_estimates(codes & np.uint64(0xFFFFFF), counts))
-    assert chances.sum() == pytest.approx(1) and chances.argmax() == 98
-
-
-def test_suffix_tree_learns_from_contexts_of_any_share(spark, monkeypatch):
-    # "x" follows "q12345" in one of 20,000 words only, "y" follows "w12345".
-    rng = random.Random(3)
-    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400_000)]
-    texts = [" ".join(["q12345x", *words[i::20], "w12345y", words[i]]) for i in range(20)]
-    rows = [(i, t, "", 1) for i, t in enumerate([*texts, "q12345x", "q12345y"])]
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = by_id(language_model.score_documents(df, F.col("doc_id") >= 20))
-    assert got[20].score > got[21].score + 0.5
-    monkeypatch.setattr(language_model, "MAX_COMMON_BYTES", 100)
-    joined = by_id(language_model.score_documents(df, F.col("doc_id") >= 20))
-    assert all(joined[i].score == pytest.approx(got[i].score) for i in got)
+def plain_suffix_tree(texts):
+    """The chance of a token after others by a suffix tree of ``texts``, written plainly."""
+    m, count = language_model, Counter()
+    for t in texts:
+        tokens = (*WORDS.findall(lower(t)), None)
+        count.update(tokens[i:i + k] for k in range(1, m.DEPTH + 2) for i in range(len(tokens) - k + 1))
+    words = [r for r in count if len(r) == 1]
+    total = sum(count[w] for w in words)
+    following, retained = {}, {}
+    for run, n in count.items():
+        if len(run) > 1 and n >= m.MIN_SEEN:
+            following.setdefault(run[:-1], {})[run[-1]] = n
+
+    def chance(context, token):
+        if not context:
+            return (count[token,] + 1) / (total + len(words) + 1)
+        shorter = chance(context[1:], token)
+        if context not in retained:
+            return shorter
+        n = count[context] + m.SMOOTHING
+        return following[context].get(token, 0) / n + retained[context] * shorter
+
+    for context in sorted(following, key=len):
+        n, kept = count[context], following[context]
+        rest = (n - sum(kept.values()) + m.SMOOTHING) / (n + m.SMOOTHING)
+        saved = sum(k * math.log(k / (n + m.SMOOTHING) / chance(context[1:], t)) for t, k in kept.items())
+        if n >= m.MIN_CONTEXT and saved + (n - sum(kept.values())) * math.log(rest) >= m.MIN_GAIN:
+            retained[context] = rest
+    return chance, retained, words
+
+
+@pytest.fixture(scope="module")
+def chained_texts():
+    """Made-up texts in which the next word depends on the two before it."""
+    rng, texts = random.Random(3), []
+    for i in range(120):
+        words = ["w1", "w2"]
+        for _ in range(rng.randint(0, 150)):
+            words.append(f"w{(int(words[-1][1:]) * 3 + int(words[-2][1:])) % 11}" if rng.random() < 0.8 else f"W{rng.randrange(40)}".lower())
+        texts.append(" ".join(words))
+    return [*texts, None, "", "unseen w1 w2", "w1 " * 3000]
+
+
+def test_suffix_tree_equals_a_plain_one(spark, chained_texts, monkeypatch):
+    df = spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(chained_texts)], SCHEMA).repartition(3)
+    chance, retained, words = plain_suffix_tree([t or "" for i, t in enumerate(chained_texts) if i % 5])
+    assert {len(c) for c in retained} == {1, 2}
+    for context in [(), *retained]:  # one more word stands for all unseen ones
+        assert sum(chance(context, w) for w, in words) + chance(context, "another") == pytest.approx(1)
+    got = by_id(language_model.score_documents(df, F.col("doc_id") % 5 == 0))
+    for i, t in enumerate(chained_texts):
+        tokens = (*WORDS.findall(lower(t or "")), None)
+        expected = sum(math.log10(chance(tokens[max(0, k - language_model.DEPTH):k], w)) for k, w in enumerate(tokens))
+        assert got[i].score == pytest.approx(expected, abs=1e-5)
+    held_out = [r for r in got.values() if r.held_out]
+    assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
+
+    # Runs and words too rare for the tasks' own tables are joined instead.
+    monkeypatch.setattr(language_model, "MAX_COMMON_RUNS", 20)
+    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", 20)
+    joined = by_id(language_model.score_documents(df, F.col("doc_id") % 5 == 0))
+    assert all(joined[i][c] == pytest.approx(got[i][c]) for i in got for c in ("n_known", "base_score", "score"))
+
+
+def test_stored_model_scores_new_texts(spark, chained_texts):
+    model = language_model.learn(spark.createDataFrame([(t,) for t in chained_texts], "text string"))
+    new = spark.createDataFrame([("a", "w1 w2 w7 w1"), ("b", "w1 w7 w2 w1"), ("c", None)], "name string, text string")
+    got = {r.name: r for r in language_model.score_texts(new, model).collect()}
+    assert got["a"].base_score == pytest.approx(got["b"].base_score) and got["a"].score > got["b"].score + 0.5
+    assert got["c"].n_tokens == 1
 
 
 def test_personal_data(spark):
