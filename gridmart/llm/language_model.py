@@ -42,22 +42,25 @@ MAX_FILTER_BITS = 1 << 28
 _KEEP = 4_000_000
 _SCALE = 1 << 32  # for logarithms as whole numbers
 _END = np.uint64(0x9E3779B97F4A7C15)
+_MARK = np.uint64(255)  # keys of runs leave these bits free for a mark of a text
 
 
 class KeyFilter:
-    """A bit for each of many 64-bit hashes.  Other keys may share a bit, so
-    what passes is checked again by a join."""
+    """A bit for each of many keys, their marks included.  Other keys may share
+    a bit, so what passes is checked again by a join."""
 
     def __init__(self, keys: DataFrame):
         size = min(MAX_FILTER_BITS, 1 << (16 * keys.count() + 63).bit_length())
-        found = (keys.groupBy(F.shiftright(F.col("key").bitwiseAND(size - 1), 6).alias("at"))
-                 .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
+        slot = F.expr(f"(shiftrightunsigned(key, 8) ^ shiftleft(key & 255, 12)) & {size - 1}L")
+        found = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow())
         self.words = np.zeros(size // 64, np.uint64)
         self.words[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        word = self.words[((keys >> np.uint64(6)) & np.uint64(len(self.words) - 1)).astype(np.int64)]
-        return (word >> (keys & np.uint64(63))) & np.uint64(1) == 1
+        slot = (keys >> np.uint64(8)) ^ ((keys & _MARK) << np.uint64(12))
+        word = self.words[((slot >> np.uint64(6)) & np.uint64(len(self.words) - 1)).astype(np.int64)]
+        return (word >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,20 +78,31 @@ def _runs(tokens: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray,
     keys = context = suffix = tokens
     for k in range(1, length):
         context, suffix = keys[:-1], keys[1:]
-        keys = mix(context) + tokens[k:]
+        keys = (mix(context) + tokens[k:]) & ~_MARK
     inside = doc[length - 1:] == doc[:len(keys)]
     return keys[inside], context[inside], suffix[inside], doc[:len(keys)][inside]
 
 
+def _marks(tokens: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """One of 256 marks for each text, the same wherever the text is read."""
+    return mix(np.add.reduceat(tokens, np.flatnonzero(np.diff(doc, prepend=-1)))) & _MARK if len(doc) else tokens
+
+
 class _Tally:
-    """Counts of 64-bit keys, merged before they take much memory."""
+    """Counts of keys, merged before they take much memory.  Keys that differ
+    in nothing but ``mark`` are one, and the smallest mark stays."""
 
-    def __init__(self):
-        self.parts, self.size = [], 0
+    def __init__(self, mark: np.uint64):
+        self.mark, self.parts, self.size = mark, [], 0
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.append(True, (keys[1:] ^ keys[:-1]) & ~self.mark != 0)[:len(keys)])
 
     def add(self, keys: np.ndarray):
-        self.parts.append(np.unique(keys, return_counts=True))
-        self.size += len(self.parts[-1][0])
+        keys = np.sort(keys)
+        first = self._first(keys)
+        self.parts.append((keys[first], np.diff(first, append=len(keys))))
+        self.size += len(first)
         if self.size > _KEEP:
             self.merge()
 
@@ -97,7 +111,7 @@ class _Tally:
             keys, counts = (np.concatenate(x) for x in zip(*self.parts))
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            first = self._first(keys)
             self.parts = [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)]
         self.size = sum(len(k) for k, _ in self.parts)
 
@@ -108,32 +122,50 @@ class _Tally:
         self.parts, self.size = [], 0
 
 
-def _count_runs(texts: DataFrame, length: int, frequent=None) -> DataFrame:
-    """``key`` and ``n`` of the runs of ``length`` tokens; longer ones only
-    where both runs one shorter pass the filter ``frequent``."""
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of all tokens."""
     def count(batches):
-        tally = _Tally()
+        tally = _Tally(np.uint64(0))
         for block in blocks(batches):
-            keys, context, suffix, _ = _runs(*_tokens(block.column("text")), length)
-            tally.add(keys[frequent.value.has(context) & frequent.value.has(suffix)] if frequent else keys)
+            tally.add(_tokens(block.column("text"))[0])
             if tally.size > _KEEP:
                 yield from tally.rows()
         yield from tally.rows()
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _count_runs(texts: DataFrame, length: int, frequent) -> DataFrame:
+    """``key`` and ``n`` of the runs of ``length`` tokens in which both runs one
+    shorter pass the filter ``frequent``, and the ``mark`` of a text with each."""
+    def count(batches):
+        tally = _Tally(_MARK)
+        for block in blocks(batches):
+            tokens, doc = _tokens(block.column("text"))
+            keys, context, suffix, at = _runs(tokens, doc, length)
+            chosen = frequent.value.has(context) & frequent.value.has(suffix)
+            tally.add(keys[chosen] | _marks(tokens, doc)[at[chosen]])
+            if tally.size > _KEEP:
+                yield from tally.rows()
+        yield from tally.rows()
+    return (texts.mapInArrow(count, "key long, n long").groupBy(F.col("key").bitwiseAND(-256).alias("key"))
+            .agg(F.sum("n").alias("n"), F.min(F.col("key").bitwiseAND(255)).alias("mark")))
+
+
 def _parts_of_runs(texts: DataFrame, length: int, wanted) -> DataFrame:
     """``key`` of the runs that pass the filter ``wanted``, with the keys of
-    ``context`` (without the last token) and ``suffix`` (without the first)."""
+    ``context`` (without the last token) and ``suffix`` (without the first).
+
+    The filter holds each run with the mark of one text, so that not every task
+    that meets a run reports it."""
     def find(batches):
         seen = np.zeros(0, np.uint64)
         for block in blocks(batches):
-            keys, context, suffix, _ = _runs(*_tokens(block.column("text")), length)
-            chosen = np.flatnonzero(wanted.value.has(keys))
+            tokens, doc = _tokens(block.column("text"))
+            keys, context, suffix, at = _runs(tokens, doc, length)
+            chosen = np.flatnonzero(wanted.value.has(keys | _marks(tokens, doc)[at]))
             keys, first = np.unique(keys[chosen], return_index=True)
             at = np.searchsorted(seen, keys)
-            new = np.append(seen, _END)[at] != keys if len(seen) else np.ones(len(keys), bool)
-            new |= at == len(seen)
+            new = np.append(seen, _END)[at] != keys  # _END is no key of a run
             chosen = chosen[first[new]]
             yield pa.record_batch({"key": keys[new].view(np.int64), "context": context[chosen].view(np.int64),
                                    "suffix": suffix[chosen].view(np.int64)})
@@ -158,15 +190,16 @@ def learn(texts: DataFrame) -> LanguageModel:
     end.  The model's tables are stored, so it can score other texts later."""
     texts = texts.select("text")
     broadcast = texts.sparkSession.sparkContext.broadcast
-    vocabulary = stored(_count_runs(texts, 1), "vocabulary")
+    vocabulary = stored(_count_tokens(texts), "vocabulary")
     distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     shorter = vocabulary.where(F.col("n") >= MIN_SEEN).withColumn("log", F.log((F.col("n") + 1) / (tokens + distinct + 1.0)))
-    frequent, gains = broadcast(KeyFilter(shorter)), []
+    gains = []
     for length in range(2, DEPTH + 2):
+        frequent = broadcast(KeyFilter(shorter))
         counts = stored(_count_runs(texts, length, frequent).where(F.col("n") >= MIN_SEEN), "runs")
-        frequent = broadcast(KeyFilter(counts))
+        marked = broadcast(KeyFilter(counts.select(F.col("key").bitwiseOR(F.col("mark")).alias("key"))))
         runs = stored(
-            counts.join(_parts_of_runs(texts, length, frequent), "key")
+            counts.drop("mark").join(_parts_of_runs(texts, length, marked), "key")
             .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
             .join(shorter.select(F.col("key").alias("suffix"), F.col("log").alias("before")), "suffix").drop("suffix"), "contexts")
         seen = F.col("n") / (F.col("total") + SMOOTHING)
