@@ -248,13 +248,14 @@ def _lists(keys: np.ndarray, doc: np.ndarray, texts: int) -> pa.Array:
 
 def _scorer(model):
     def score(block: pa.RecordBatch) -> pa.Table:
-        words, runs, joined = model.value
+        words, runs, present, joined = model.value
         tokens, doc = _tokens(block.column("text"))
         n, counts = len(block), words.get(tokens)
         rare, gain, others = counts == 0, np.zeros(n), []
         for length in range(1, DEPTH + 2):
             keys, _, _, at = _runs(tokens, doc, length)
-            gains = runs.get(keys)
+            gains, held = np.zeros(len(keys), np.int64), np.flatnonzero(present.has(keys))
+            gains[held] = runs.get(keys[held])
             gain += np.bincount(at, gains, n)
             other = (gains == 0) & joined.has(keys)
             others.append((keys[other], at[other]))
@@ -272,7 +273,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` (suffix tree), both log10 probabilities of the whole text."""
     least = model.tokens / MAX_COMMON_WORDS
     common, others = _split_common(model.tree)
-    indexes = _index(model.vocabulary.where(F.col("n") >= least), "n"), _index(common, "gain"), KeyFilter(others)
+    indexes = _index(model.vocabulary.where(F.col("n") >= least), "n"), _index(common, "gain"), KeyFilter(common), KeyFilter(others)
     own = [f for f in docs.schema if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in own),
                         "n_tokens long, common long, logs double, gain double, rare array<long>, runs array<long>"])
