@@ -23,9 +23,10 @@ from pyspark.sql.utils import AnalysisException
 from gridmart.plans import outages, services, traffic, weather
 from gridmart.operators.dictionary import DICTIONARY_SCHEMA
 from gridmart.session import scratch_path
-from gridmart.sources.tables import SCHEMAS
+from gridmart.sources.tables import SCHEMAS, read_table
 from gridmart.streaming.runner import (
-    batch_folder, file_stream, read_batches_before, read_sink, run_available, run_batches)
+    batch_folder, file_stream, read_batches_before, read_sink, run_available, run_batches,
+    table_stream)
 
 OUTAGE_SUMMARY_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()), T.StructField("polled_at", T.TimestampType()),
@@ -208,14 +209,14 @@ def service_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFra
 
 def stream_outage_summary_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-outage-summary")
-    src = file_stream(spark, root, SCHEMAS["outage_polls"], "outage_polls.parquet")
+    src = table_stream(spark, root, "outage_polls")
     stream_outage_summary(src, f"{base}/summary", f"{base}/quarantine", f"{base}/checkpoint")
     return read_sink(spark, f"{base}/summary", OUTAGE_SUMMARY_SCHEMA)
 
 
 def stream_traffic_counters_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-traffic-counters")
-    src = file_stream(spark, root, SCHEMAS["counter_captures"], "counter_captures.parquet")
+    src = table_stream(spark, root, "counter_captures")
     stream_counter_lines(src, f"{base}/lines", f"{base}/checkpoint")
     return read_sink(spark, f"{base}/lines", COUNTER_LINE_SCHEMA)
 
@@ -226,7 +227,7 @@ def stream_weather_load_tables(spark: SparkSession, root: str, station: str | No
     into fresh tables; returns the tables' folder, the observations and the
     dictionaries."""
     base = scratch_path(spark, "stream-weather-load")
-    src = file_stream(spark, root, SCHEMAS["weather_pages"], "weather_pages.parquet")
+    src = table_stream(spark, root, "weather_pages")
     if station is not None:
         src = src.where(F.upper("station") == station)
     stream_weather_load(src, f"{base}/tables", f"{base}/checkpoint")
@@ -242,8 +243,7 @@ def stream_weather_load_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_temperature_copy_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream-load the weather pages, then copy the first station's
     temperatures continuously from the observation files the load wrote."""
-    station = weather.replication_station(spark.read.schema(SCHEMAS["weather_pages"]).parquet(
-        f"{root.rstrip('/')}/weather_pages.parquet"))
+    station = weather.replication_station(read_table(spark, root, "weather_pages"))
     base, _, _ = stream_weather_load_tables(spark, root, station)
     src = file_stream(spark, f"{base}/tables/observations", weather.OBSERVATION_SCHEMA, "*.parquet")
     stream_temperature_copy(src, station, f"{base}/temperatures", f"{base}/temperature-checkpoint")
@@ -252,6 +252,6 @@ def stream_temperature_copy_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_service_sync_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-service-sync")
-    src = file_stream(spark, root, SCHEMAS["service_rows"], "service_rows.parquet")
+    src = table_stream(spark, root, "service_rows")
     stream_service_sync(src, f"{base}/tables", f"{base}/checkpoint")
     return service_tables(spark, f"{base}/tables")[0]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from gridmart.sources.tables import SCHEMAS, table_path
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -28,6 +30,13 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stream of source table ``name`` under ``root``, which is one Parquet file
+    or a folder of them."""
+    # Streams take a single file only through a glob; this one matches the name alone.
+    return file_stream(spark, table_path(root, f"{{{name}}}"), SCHEMAS[name])
+
+
 def run_batches(source: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
                 name: str | None = None) -> None:
     """Apply ``each(batch, batch_id)`` to everything available now, then stop.

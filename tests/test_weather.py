@@ -159,3 +159,16 @@ def test_stream_temperature_copy_restart(spark, scratch):
     land("b", [4, 5, 7])
     assert run() == [3, 5, 7]
     assert run() == [3, 5, 7]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
+    """Made-up pages in one file and in a folder of two files: the streamed load
+    and copy see all of them."""
+    line = "1:00 AM,{},50,80,30,10,North,5,-,N/A,,Clear,10,2015-01-0{} 06:00:00<br />"
+    pages = _pages(spark, [("KAAA", dt.date(2015, 1, d), dt.datetime(2015, 1, d, 12), line.format(60 + d, d)) for d in (1, 2)])
+    pages.repartitionByRange(2, "page_date").write.parquet(f"{scratch}/folder/weather_pages.parquet")
+    os.makedirs(f"{scratch}/file")
+    pages.toPandas().to_parquet(f"{scratch}/file/weather_pages.parquet", coerce_timestamps="us")
+    for root in (f"{scratch}/file", f"{scratch}/folder"):
+        assert streams.stream_weather_load_job(spark, root).count() == 2
+        assert sorted(r.temp_f for r in streams.stream_temperature_copy_job(spark, root).collect()) == [61, 62]
