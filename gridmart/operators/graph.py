@@ -1,18 +1,29 @@
 """Graph iterations as Spark jobs: reading chains and connected groups.
 
-Both run a fixed-point loop of joins and aggregates.  Each round works only
-on what changed in the round before, checks convergence with one count, and
+Large groups run a fixed-point loop of joins and aggregates.  Each round works
+only on what changed in the round before, checks convergence with one count, and
 cuts lineage with a reliable checkpoint so a lost executor never replays
-earlier rounds.  No group of the graph is ever gathered into one task.
+earlier rounds.  Only reading chains of few links are gathered, many groups to a
+task, so that they are shuffled once and not once a round.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.rows import bounded_broadcast
 from gridmart.session import cut_lineage
 
+# Groups of more links are spread over tasks.
+SMALL_GROUP_LINKS = 50_000
+# Links of small groups that a task takes at once, on average.
+BUCKET_LINKS = 200_000
+# Groups set apart that are sent to all tasks at most.
+BROADCAST_GROUPS = 500_000
+
 
 def chain_summary(edges: DataFrame) -> DataFrame:
     """Per ``group`` of directed ``src -> dst`` links (repeats count once):
@@ -21,9 +32,8 @@ def chain_summary(edges: DataFrame) -> DataFrame:
     the number of links on the longest directed path, NULL if the group's
     links contain a cycle.
 
-    Counts are map-side combined aggregates; the longest path is relaxed
-    round by round over all groups at once (see :func:`longest_paths`), so no
-    group, however large, is gathered into one task.
+    Counts are map-side combined aggregates; for the longest path see
+    :func:`longest_paths`.  No large group is gathered into one task.
     """
     e = cut_lineage(edges.select("group", "src", "dst").distinct())
     srcs = e.select("group", F.col("src").alias("node")).distinct()
@@ -46,6 +56,52 @@ def chain_summary(edges: DataFrame) -> DataFrame:
 
 
 def longest_paths(e: DataFrame) -> DataFrame:
+    """``(group, longest)``: longest path length per group of the distinct links
+    ``e``, NULL with a cycle.  Groups with an unknown end are left out.
+
+    Small groups are shuffled once and peeled within tasks, whatever the length of
+    their paths; :func:`peel_large_groups` takes the others.
+    """
+    known = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    apart = bounded_broadcast(cut_lineage(
+        e.groupBy("group").agg(F.count(F.lit(1)).alias("_n"), F.every(known).alias("_known"))
+        .where((F.col("_n") > SMALL_GROUP_LINKS) | ~F.col("_known"))), BROADCAST_GROUPS)
+    small = e.where(F.col("group").isNotNull()).join(apart, "group", "left_anti")
+    buckets = e.count() // BUCKET_LINKS + 1
+    longest = (small.groupBy(F.pmod(F.xxhash64("group"), F.lit(buckets)))
+               .applyInArrow(peel_small_groups, "group string, longest long"))
+    large = e.join(apart.where("_known"), "group", "left_semi")
+    return longest if large.isEmpty() else longest.unionByName(peel_large_groups(large))
+
+
+def peel_small_groups(links: pa.Table) -> pa.Table:
+    """:func:`peel_large_groups` for whole groups in memory."""
+    groups = links["group"].combine_chunks().dictionary_encode()
+    group = np.tile(groups.indices.to_numpy(), 2).astype(np.int64)
+    ids = np.unique(np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()]), return_inverse=True)[1]
+    nodes, ends = np.unique(group * len(group) + ids, return_inverse=True)
+    src, dst = np.split(ends, 2)
+    dst = dst[np.argsort(src)]
+    n_out, waiting = (np.bincount(x, minlength=len(nodes)) for x in (src, dst))
+    first_out = np.cumsum(n_out) - n_out
+    depth = np.zeros(len(nodes), np.int64)
+    frontier, rounds = np.flatnonzero(waiting == 0), 0
+    while len(frontier):
+        rounds += 1
+        n = n_out[frontier]
+        leaving = np.repeat(first_out[frontier] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        freed, k = np.unique(dst[leaving], return_counts=True)
+        waiting[freed] -= k
+        frontier = freed[waiting[freed] == 0]
+        depth[frontier] = rounds
+    longest, cyclic = np.zeros(len(groups.dictionary), np.int64), np.zeros(len(groups.dictionary), bool)
+    of_node = nodes // len(group)
+    np.maximum.at(longest, of_node, depth)
+    cyclic[of_node[waiting > 0]] = True
+    return pa.table({"group": groups.dictionary, "longest": pa.array(longest, mask=cyclic)})
+
+
+def peel_large_groups(e: DataFrame) -> DataFrame:
     """``(group, longest)``: longest path length per group, NULL with a cycle.
 
     Nodes are peeled in topological order, all groups at once: round 0 takes
@@ -56,10 +112,7 @@ def longest_paths(e: DataFrame) -> DataFrame:
     is the longest path plus one, whatever the size of a group, and each
     round touches only the links leaving the nodes just peeled.
     """
-    spark = e.sparkSession
-    if e.isEmpty():
-        return spark.createDataFrame([], "group string, longest long")
-    links = cut_lineage(e.select("group", "src", "dst").distinct())
+    links = cut_lineage(e)
     nodes = (links.select("group", F.col("src").alias("node"))
              .unionByName(links.select("group", F.col("dst").alias("node"))).distinct())
     indeg = links.groupBy("group", F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("deg"))

@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import pytest
 
+from gridmart.operators import graph
 from gridmart.operators.graph import chain_summary, connected_groups
 from gridmart.plans import billing
 from tests.conftest import data_root
@@ -58,6 +59,21 @@ def test_made_up_links(spark):
     assert got["m2"][4] == 3 and got["m3"][4] is None and got["m4"][4] is None
 
 
+def test_chains_of_small_groups_take_no_rounds(spark, monkeypatch):
+    """Made-up links in groups below and above the size for one task: equal to
+    brute force, and only the large groups are peeled round by round."""
+    links = [("long", i, i + 1) for i in range(12)] + [("tie", 1, 2), ("tie", 1, 3), ("tie", 2, 4), ("tie", 3, 4), ("tie", 1, 4)]
+    links += [(f"m{i}", i, i + 1) for i in range(20)] + [("loop", 1, 2), ("loop", 2, 1), ("big loop", 0, 1)]
+    links += [("big loop", i, i % 9 + 1) for i in range(1, 10)]
+    df = spark.createDataFrame(links, "group string, src long, dst long")
+    peeled, peel = [], graph.peel_large_groups
+    monkeypatch.setattr(graph, "peel_large_groups", lambda e: peeled.append({r.group for r in e.collect()}) or peel(e))
+    for limit, large in ((100, []), (6, [{"long", "big loop"}])):
+        monkeypatch.setattr(graph, "SMALL_GROUP_LINKS", limit)
+        got = {r.group: (r.links, r.starts, r.ends, r.forks, r.longest) for r in chain_summary(df).collect()}
+        assert got == brute_chain(links) and peeled == large
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_meter_reading_chains_brute_force(spark, scale):
     root = data_root(scale)
