@@ -83,9 +83,7 @@ def page_lines(pages: DataFrame) -> DataFrame:
     Columns: the page key, ``line_no`` (from 0, blank lines counted) and
     ``line`` (the stripped text before the cut).
     """
-    exploded = spread(pages).select(*PAGE_KEY, F.posexplode(F.split(F.col("body"), "\n")).alias("line_no", "raw"))
-    stripped = exploded.select(*PAGE_KEY, F.col("line_no").cast("int").alias("line_no"),
-                               strip_text(F.col("raw")).alias("line"))
+    stripped = spread(pages).select(*PAGE_KEY, F.posexplode(F.transform(F.split("body", "\n"), strip_text)).alias("line_no", "line"))
     return stripped.where(F.col("line").contains(":") & F.col("line").contains(","))
 
 
@@ -99,7 +97,9 @@ def _split_fields(line: Column) -> Column:
 def parsed_lines(pages: DataFrame) -> DataFrame:
     """Kept lines with their fields (``_f``, an array) and ``reason``: NULL
     for a good line, else ``field_count``, ``not_numeric`` or ``bad_time``."""
-    lines = page_lines(pages).withColumn("_f", _split_fields(F.col("line")))
+    # Exploding one array keeps the fields of a line, so that it isn't split
+    # again for each field that is read.
+    lines = page_lines(pages).select("*", F.explode(F.array(_split_fields(F.col("line")))).alias("_f"))
     n = F.size("_f")
     f = {name: F.get(F.col("_f"), i) for i, name in enumerate(FEED_FIELDS)}
     numeric_ok = None

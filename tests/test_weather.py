@@ -161,6 +161,14 @@ def test_stream_temperature_copy_restart(spark, scratch):
     assert run() == [3, 5, 7]
 
 
+def test_each_line_is_split_once(spark):
+    """Splitting again for every field read costs most of a load's time."""
+    pages = read_table(spark, data_root("odd"), "weather_pages")
+    for lines in (weather.good_lines(pages), weather.weather_rejects(pages)):
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 2  # a page into lines and a line into fields
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
     """Made-up pages in one file and in a folder of two files: the streamed load
     and copy see all of them."""
